@@ -55,3 +55,21 @@ REPORTS = [
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[c[0].__name__ for c in REPORTS])
 def test_report_matches_reference(spark, dataset_dir, job, sql):
     assert_same_rows(job(spark, dataset_dir), reference(dataset_dir, sql))
+
+
+def test_surrogate_ids(spark, dataset_dir):
+    assert_same_rows(lr.surrogate_ids(spark, dataset_dir), reference(dataset_dir, lr.SURROGATE_IDS_SQL))
+
+
+def test_surrogate_ids_ignore_partitioning(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from padron.operators.ids import with_consecutive_ids
+    base = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000)
+    one = with_consecutive_ids(base.repartition(1), ["k"], "sid", 10, partitions=3)
+    many = with_consecutive_ids(base.repartition(13), ["k"], "sid", 10, partitions=7)
+    a = sorted((r.k, r.sid) for r in one.collect())
+    b = sorted((r.k, r.sid) for r in many.collect())
+    assert a == b
+    assert [s for _, s in a] == list(range(10, 5010))
+    assert all(s - k == 10 for k, s in a)
