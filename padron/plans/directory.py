@@ -68,3 +68,11 @@ def build_venue_directory(spark: SparkSession, tables_dir: str, load_time: str,
 def table_view(frame: DataFrame) -> DataFrame:
     """Only the table's own columns."""
     return frame.select(*TABLE_COLUMNS)
+
+
+def clean_registry_frame(raw: DataFrame, registry, flags: bool = False) -> DataFrame:
+    """Directory rows of one registry frame read from any source (e.g. a CSV file)."""
+    lines = labelled(raw, registry)
+    keep = ["dataset", "registry_order"] + (["line_id"] if "line_id" in raw.columns else [])
+    conformed = conform_registry(lines, where=registry.table, keep=keep)
+    return clean_venues(conformed, keep=keep)
