@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from padron.operators.ids import with_consecutive_ids
 from padron.plans.directory import directory_rows
 from padron.registries import REGISTRIES
-from padron.sources.lines import read_fetches, registry_lines, union_all
+from padron.sources.lines import kept_downloads, registry_lines, union_all
 
 COUNTS_COLUMNS = ("id_cantidad", "categoria", "cantidad_registros_categoria", "provincia",
                   "cantidad_registros_prov_categ", "fuente", "cantidad_registros_fuente", "fecha_carga")
@@ -41,9 +41,9 @@ def province_category_counts(directory: DataFrame, by: tuple = ()) -> DataFrame:
 
 def raw_sources(spark: SparkSession, tables_dir: str, scope: str = "current") -> DataFrame:
     """``fuente`` of every raw line of the three registries, before any cleaning."""
-    fetches = read_fetches(spark, tables_dir) if scope != "all" else None
+    fetches = kept_downloads(spark, tables_dir, scope)
     extra = ["snapshot_date"] if scope == "daily" else []
-    return union_all([registry_lines(spark, tables_dir, reg, scope, fetches).select(*extra, "fuente")
+    return union_all([registry_lines(spark, tables_dir, reg, scope, fetches, ["fuente"]).select(*extra, "fuente")
                       for reg in REGISTRIES])
 
 

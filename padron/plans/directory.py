@@ -16,8 +16,8 @@ from padron.functions.numbers import integer_fails
 from padron.operators.cleaning import DIRECTORY_COLUMNS, clean_venues
 from padron.operators.conform import conform_registry
 from padron.operators.ids import with_consecutive_ids
-from padron.registries import REGISTRIES
-from padron.sources.lines import labelled, read_fetches, registry_lines, union_all
+from padron.registries import CONFORMED_COLUMNS, HEADER_RENAMES, REGISTRIES
+from padron.sources.lines import kept_downloads, labelled, registry_lines, union_all
 
 # Source text columns whose failed integer conversion the table contract reports.
 INTEGER_SOURCES = {"cod_localidad": "cod_loc", "id_provincia": "idprovincia", "id_departamento": "iddepartamento"}
@@ -25,14 +25,23 @@ INTEGER_SOURCES = {"cod_localidad": "cod_loc", "id_provincia": "idprovincia", "i
 TABLE_COLUMNS = ("id_centro_cultural",) + DIRECTORY_COLUMNS + ("fecha_carga",)
 
 
+# Raw columns that feed the conformed ones (before header renames).
+CONFORM_SOURCES = CONFORMED_COLUMNS + tuple(old for old, _ in HEADER_RENAMES)
+
+
 def conformed_lines(spark: SparkSession, tables_dir: str, scope: str = "current",
-                    registries: tuple = REGISTRIES) -> DataFrame:
-    """Conformed 13-column lines of every registry with dataset, order, line_id (and snapshot_date)."""
-    fetches = read_fetches(spark, tables_dir) if scope != "all" else None
+                    registries: tuple = REGISTRIES, extra: tuple = ()) -> DataFrame:
+    """Conformed 13-column lines of every registry with dataset, order, line_id (and snapshot_date).
+
+    ``extra`` raw columns (e.g. ``fuente``) are carried along unchanged.
+    """
+    fetches = kept_downloads(spark, tables_dir, scope)
     frames = []
     for reg in registries:
-        lines = labelled(registry_lines(spark, tables_dir, reg, scope, fetches), reg)
-        keep = ["dataset", "registry_order", "line_id"] + (["snapshot_date"] if scope == "daily" else [])
+        lines = labelled(registry_lines(spark, tables_dir, reg, scope, fetches, CONFORM_SOURCES + tuple(extra)),
+                         reg)
+        keep = (["dataset", "registry_order", "line_id"] + (["snapshot_date"] if scope == "daily" else [])
+                + [F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in extra])
         frames.append(conform_registry(lines, where=reg.table, keep=keep))
     return union_all(frames)
 

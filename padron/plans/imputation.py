@@ -55,7 +55,9 @@ def impute_seats(features: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
 
 def seat_count_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per province of the current cinema snapshot: screens, observed seats, imputed lines and seats with fills."""
-    features = seat_features(registry_lines(spark, tables_dir, CINEMAS, "current"))
+    lines = registry_lines(spark, tables_dir, CINEMAS, "current",
+                           columns=["provincia", "tipo_gestion", "pantallas", "butacas"])
+    features = seat_features(lines)
     filled = impute_seats(features, fit_seat_model(features))
     return (filled.where(F.col("provincia").isNotNull()).groupBy("provincia").agg(
         F.coalesce(F.sum("screens"), F.lit(0)).cast("bigint").alias("cantidad_de_pantallas"),

@@ -47,7 +47,7 @@ def approx_distinct_venues_by_province(spark: SparkSession, tables_dir: str) ->
 
 def approx_seat_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th percentile of integer seat values per province (current cinema snapshot)."""
-    lines = registry_lines(spark, tables_dir, CINEMAS, "current")
+    lines = registry_lines(spark, tables_dir, CINEMAS, "current", columns=["provincia", "butacas"])
     seats = lines.select("provincia", integer_value("butacas").cast("bigint").alias("seats")).where(
         F.col("provincia").isNotNull() & F.col("seats").isNotNull())
     return approx_quantiles_by(seats, ["provincia"], "seats", {"seats_p50": 0.5, "seats_p90": 0.9})

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from padron.functions.missing import null_if_missing
+from padron.functions.missing import null_if_missing_sql
 from padron.registries import FETCH_SCHEMA, REGISTRIES, Registry
 
 # Above this many kept downloads the scan is restricted by a join, not a literal list.
@@ -39,15 +39,22 @@ def read_raw_lines(spark: SparkSession, tables_dir: str, registry: Registry) ->
 
 def apply_missing_rule(lines: DataFrame) -> DataFrame:
     """Missing-value tokens become NULL in every text column."""
-    return lines.select(*[
-        null_if_missing(F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
+    return lines.selectExpr(*[
+        f"{null_if_missing_sql(f.name)} AS `{f.name}`" if f.dataType.simpleString() == "string" else f"`{f.name}`"
         for f in lines.schema.fields
     ])
 
 
 def one_per_line(lines: DataFrame) -> DataFrame:
-    """Rows sharing a line_id are copies of one line stored twice; keep one."""
-    return lines.dropDuplicates(["line_id"])
+    """Rows sharing a line_id are copies of one line stored twice; keep one.
+
+    Copies are equal in every column, so a plain ``distinct()`` keeps exactly one
+    row per line_id.  It plans as a hash aggregation with map-side partial
+    de-duplication, where ``dropDuplicates(["line_id"])`` would keep ``first()`` of
+    every text column and fall back to a sort-based aggregation.  Column pruning
+    still applies: only the columns a job reads are de-duplicated.
+    """
+    return lines.distinct()
 
 
 def kept_fetches(fetches: DataFrame, daily: bool = False) -> DataFrame:
@@ -64,30 +71,68 @@ def kept_fetches(fetches: DataFrame, daily: bool = False) -> DataFrame:
             .select("dataset", "fetch_id", "fetched_at", "snapshot_date"))
 
 
-def restrict_to_fetches(lines: DataFrame, kept: DataFrame, registry: Registry) -> DataFrame:
-    """Lines of the registry's kept downloads, with the download's ``snapshot_date``."""
-    mine = kept.where(F.col("dataset") == registry.dataset).select("fetch_id", "snapshot_date")
-    rows = mine.limit(MAX_INLINE_FETCH_IDS + 1).collect()
-    if len(rows) <= MAX_INLINE_FETCH_IDS:
-        if not rows:
+class KeptDownloads:
+    """The kept downloads of one scope, looked up once and shared by every registry of a job."""
+
+    def __init__(self, fetches: DataFrame, daily: bool = False):
+        self.frame = kept_fetches(fetches, daily)
+        rows = self.frame.limit(MAX_INLINE_FETCH_IDS + 1).collect()
+        self.rows = rows if len(rows) <= MAX_INLINE_FETCH_IDS else None
+
+    def restrict(self, lines: DataFrame, registry: Registry) -> DataFrame:
+        """Lines of the registry's kept downloads, with the download's ``snapshot_date``."""
+        if self.rows is None:
+            mine = self.frame.where(F.col("dataset") == registry.dataset).select("fetch_id", "snapshot_date")
+            return lines.join(mine, "fetch_id", "inner")
+        mine = [r for r in self.rows if r.dataset == registry.dataset]
+        if not mine:
             return lines.where(F.lit(False)).withColumn("snapshot_date", F.lit(None).cast("date"))
-        dates = F.create_map(*[x for r in rows for x in (F.lit(r.fetch_id), F.lit(r.snapshot_date))])
-        return (lines.where(F.col("fetch_id").isin([r.fetch_id for r in rows]))
+        dates = F.create_map(*[x for r in mine for x in (F.lit(r.fetch_id), F.lit(r.snapshot_date))])
+        return (lines.where(F.col("fetch_id").isin([r.fetch_id for r in mine]))
                 .withColumn("snapshot_date", dates[F.col("fetch_id")]))
-    return lines.join(mine, "fetch_id", "inner")
+
+
+def kept_downloads(spark: SparkSession, tables_dir: str, scope: str) -> KeptDownloads | None:
+    """Kept downloads for ``scope`` ('current' or 'daily'); None for 'all'."""
+    if scope == "all":
+        return None
+    return KeptDownloads(read_fetches(spark, tables_dir), daily=(scope == "daily"))
+
+
+def restrict_to_fetches(lines: DataFrame, kept: DataFrame | KeptDownloads, registry: Registry,
+                        daily: bool = False) -> DataFrame:
+    """Lines of the registry's kept downloads (``kept`` from ``kept_fetches`` or a lookup)."""
+    lookup = kept if isinstance(kept, KeptDownloads) else _lookup_from_kept(kept)
+    return lookup.restrict(lines, registry)
+
+
+def _lookup_from_kept(kept: DataFrame) -> KeptDownloads:
+    lookup = KeptDownloads.__new__(KeptDownloads)
+    lookup.frame = kept
+    rows = kept.limit(MAX_INLINE_FETCH_IDS + 1).collect()
+    lookup.rows = rows if len(rows) <= MAX_INLINE_FETCH_IDS else None
+    return lookup
 
 
 def registry_lines(spark: SparkSession, tables_dir: str, registry: Registry, scope: str = "all",
-                   fetches: DataFrame | None = None) -> DataFrame:
+                   fetches: DataFrame | KeptDownloads | None = None, columns=None) -> DataFrame:
     """Lines of one registry after the missing rule, one row per line_id.
 
     ``scope`` is ``'all'`` (every download), ``'current'`` (the last good download)
     or ``'daily'`` (the last good download of each day, with ``snapshot_date``).
+    ``fetches`` may be a shared ``KeptDownloads`` lookup of the same scope.
+    ``columns`` names the registry columns the caller uses (those the registry has
+    are kept, with line_id and fetch_id); they are projected before de-duplication
+    so that the scan and the shuffle carry nothing else.
     """
     lines = read_raw_lines(spark, tables_dir, registry)
+    if columns is not None:
+        lines = lines.select("line_id", "fetch_id", *[c for c in registry.columns if c in set(columns)])
     if scope != "all":
-        fetches = fetches if fetches is not None else read_fetches(spark, tables_dir)
-        lines = restrict_to_fetches(lines, kept_fetches(fetches, daily=(scope == "daily")), registry)
+        if not isinstance(fetches, KeptDownloads):
+            fetches = KeptDownloads(fetches if fetches is not None else read_fetches(spark, tables_dir),
+                                    daily=(scope == "daily"))
+        lines = fetches.restrict(lines, registry)
     return one_per_line(apply_missing_rule(lines))
 
 
@@ -104,10 +149,10 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def all_registry_lines(spark: SparkSession, tables_dir: str, columns: list[str], scope: str = "all",
                        registries: tuple = REGISTRIES) -> DataFrame:
     """``dataset``, ``line_id`` and the named columns of every registry, NULL where absent."""
-    fetches = read_fetches(spark, tables_dir) if scope != "all" else None
+    fetches = kept_downloads(spark, tables_dir, scope)
     frames = []
     for reg in registries:
-        lines = registry_lines(spark, tables_dir, reg, scope, fetches)
+        lines = registry_lines(spark, tables_dir, reg, scope, fetches, columns)
         present = set(lines.columns)
         cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
         extra = ["snapshot_date"] if scope == "daily" else []
