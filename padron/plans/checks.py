@@ -25,9 +25,10 @@ from padron.sources.tables import run_time
 def load_contract_report(spark: SparkSession, tables_dir: str, load_time: str | None = None) -> DataFrame:
     """One row per (table, rule, column) check of the three built tables, zeros included."""
     lt = load_time or run_time()
+    directory = build_venue_directory(spark, tables_dir, lt)
     return union_all([
-        contract_report(build_venue_directory(spark, tables_dir, lt), CENTROS_CULTURA),
-        contract_report(build_registry_counts(spark, tables_dir, lt), CANTIDADES),
+        contract_report(directory, CENTROS_CULTURA),
+        contract_report(build_registry_counts(spark, tables_dir, lt, directory=directory), CANTIDADES),
         contract_report(build_capacity(spark, tables_dir, lt), INFO_CINES_PROVINCIA),
     ])
 

@@ -64,17 +64,23 @@ def counts_product(joined: DataFrame, sources: DataFrame, by: tuple = ()) -> Dat
                           "cantidad_registros_prov_categ", "fuente", "cantidad_registros_fuente")
 
 
-def counts_rows(spark: SparkSession, tables_dir: str, scope: str = "current") -> DataFrame:
-    """The counts product without ids (per ``snapshot_date`` when ``scope='daily'``)."""
+def counts_rows(spark: SparkSession, tables_dir: str, scope: str = "current",
+                directory: DataFrame | None = None) -> DataFrame:
+    """The counts product without ids (per ``snapshot_date`` when ``scope='daily'``).
+
+    ``directory`` may be an already built (e.g. staged) directory of the same
+    scope, so that its lines are not read and cleaned a second time.
+    """
     by = ("snapshot_date",) if scope == "daily" else ()
-    directory = directory_rows(spark, tables_dir, scope)
+    directory = directory if directory is not None else directory_rows(spark, tables_dir, scope)
     joined = category_province_join(category_counts(directory, by), province_category_counts(directory, by), by)
     return counts_product(joined, source_counts_of(raw_sources(spark, tables_dir, scope), by), by)
 
 
-def build_registry_counts(spark: SparkSession, tables_dir: str, load_time: str, start: int = 1) -> DataFrame:
+def build_registry_counts(spark: SparkSession, tables_dir: str, load_time: str, start: int = 1,
+                          directory: DataFrame | None = None) -> DataFrame:
     """The cantidades frame, ids in order: category total desc, categoria, provincia, provider count desc, fuente."""
-    rows = counts_rows(spark, tables_dir)
+    rows = counts_rows(spark, tables_dir, "current", directory)
     order = [F.col("cantidad_registros_categoria").desc(), F.col("categoria"), F.col("provincia"),
              F.col("cantidad_registros_fuente").desc(), F.col("fuente")]
     return (with_consecutive_ids(rows, order, "id_cantidad", start)

@@ -48,11 +48,28 @@ def fresh_database(spark: SparkSession, prefix: str = "tablas_cultura") -> tuple
     return f"{prefix}_{uuid.uuid4().hex[:10]}", run_folder(spark, "catalog")
 
 
+def _stage(spark: SparkSession, database: str, contract, frame: DataFrame) -> tuple[str, DataFrame]:
+    """Write the frame to a new folder beside the live table; the folder and the staged rows."""
+    folder = f"{table_location(spark, database, contract.table).rsplit('/', 1)[0]}/load-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return folder, spark.read.parquet(folder)
+
+
+def _staged_summary(staged: DataFrame, contract) -> tuple[int, int, int | None]:
+    """Rows, violations and largest id of a staged table, in one job."""
+    report = contract_report(staged, contract).agg(F.sum("violations").alias("v"))
+    sizes = staged.agg(F.count(F.lit(1)).alias("n"), F.max(contract.key).alias("last"))
+    row = report.crossJoin(sizes).first()
+    return int(row.n), int(row.v or 0), row.last
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = None, root: str | None = None,
                  load_time: str | None = None) -> DataFrame:
     """Land, build, check all three tables, then switch each clean one.
 
-    Returns one row per table: table_name, rows_staged, violations, loaded.
+    The directory is staged first and the counts table is built from the staged
+    copy, so the registry lines are read and cleaned once.  Returns one row per
+    table: table_name, rows_staged, violations, loaded.
     """
     if database is None:
         database, root = fresh_database(spark)
@@ -60,18 +77,21 @@ def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = No
     lt = load_time or run_time()
     land_snapshots(spark, tables_dir, f"{root.rstrip('/')}/landing")
     declare_tables(spark, database, root)
+
+    def start(contract):
+        return last_issued_id(spark, database, contract.table) + 1
+
     staged = []
-    for contract, build in BUILDERS:
-        start = last_issued_id(spark, database, contract.table) + 1
-        frame = build(spark, tables_dir, lt, start=start)
-        folder = f"{table_location(spark, database, contract.table).rsplit('/', 1)[0]}/load-{uuid.uuid4().hex}"
-        frame.write.parquet(folder)
-        kept = spark.read.parquet(folder)
-        violations = contract_report(kept, contract).agg(F.sum("violations")).first()[0] or 0
-        last = kept.agg(F.max(contract.key)).first()[0]
-        staged.append((contract, folder, kept.count(), int(violations), last))
+    folder, directory = _stage(spark, database, CENTROS_CULTURA,
+                               build_venue_directory(spark, tables_dir, lt, start=start(CENTROS_CULTURA)))
+    staged.append((CENTROS_CULTURA, folder, directory))
+    staged.append((CANTIDADES, *_stage(spark, database, CANTIDADES, build_registry_counts(
+        spark, tables_dir, lt, start=start(CANTIDADES), directory=directory))))
+    staged.append((INFO_CINES_PROVINCIA, *_stage(spark, database, INFO_CINES_PROVINCIA, build_capacity(
+        spark, tables_dir, lt, start=start(INFO_CINES_PROVINCIA)))))
+    checked = [(c, folder, *_staged_summary(rows, c)) for c, folder, rows in staged]
     results = []
-    for contract, folder, n, violations, last in staged:
+    for contract, folder, n, violations, last in checked:
         loaded = violations == 0
         if loaded:
             switch_table(spark, database, contract, folder, last)
@@ -182,12 +202,10 @@ def publish(spark: SparkSession, tables_dir: str, contract, build, database: str
         database, root = fresh_database(spark)
         declare_tables(spark, database, root)
     start = last_issued_id(spark, database, contract.table) + 1
-    frame = build(spark, tables_dir, load_time or run_time(), start=start)
-    folder = f"{table_location(spark, database, contract.table).rsplit('/', 1)[0]}/load-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    staged = spark.read.parquet(folder)
-    if (contract_report(staged, contract).agg(F.sum("violations")).first()[0] or 0) == 0:
-        switch_table(spark, database, contract, folder, staged.agg(F.max(contract.key)).first()[0])
+    folder, staged = _stage(spark, database, contract, build(spark, tables_dir, load_time or run_time(), start=start))
+    _, violations, last = _staged_summary(staged, contract)
+    if violations == 0:
+        switch_table(spark, database, contract, folder, last)
     return staged.select(*contract.types.keys())
 
 
