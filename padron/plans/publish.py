@@ -29,7 +29,7 @@ from padron.session import run_folder, shared_dir
 from padron.sources import jdbc as jdbc_sink
 from padron.sources.csvfiles import read_registry_csv, write_registry_csv
 from padron.sources.landing import land_snapshots
-from padron.sources.lines import registry_lines
+from padron.sources.lines import KeptDownloads, read_fetches, registry_lines
 from padron.sources.tables import (
     declare_tables,
     last_issued_id,
@@ -63,19 +63,29 @@ def _staged_summary(staged: DataFrame, contract) -> tuple[int, int, int | None]:
     return int(row.n), int(row.v or 0), row.last
 
 
+def current_days(spark: SparkSession, tables_dir: str) -> list:
+    """Calendar days of the registries' current snapshots."""
+    kept = KeptDownloads(read_fetches(spark, tables_dir))
+    rows = kept.rows if kept.rows is not None else kept.frame.select("snapshot_date").distinct().collect()
+    return sorted({r.snapshot_date for r in rows})
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = None, root: str | None = None,
-                 load_time: str | None = None) -> DataFrame:
+                 load_time: str | None = None, backfill: bool = False) -> DataFrame:
     """Land, build, check all three tables, then switch each clean one.
 
-    The directory is staged first and the counts table is built from the staged
-    copy, so the registry lines are read and cleaned once.  Returns one row per
-    table: table_name, rows_staged, violations, loaded.
+    Landing covers the days of the current snapshots (earlier days were landed by
+    earlier runs; ``backfill`` lands every kept day).  The directory is staged
+    first and the counts table is built from the staged copy, so the registry
+    lines are read and cleaned once.  Returns one row per table: table_name,
+    rows_staged, violations, loaded.
     """
     if database is None:
         database, root = fresh_database(spark)
     root = root or shared_dir(spark)
     lt = load_time or run_time()
-    land_snapshots(spark, tables_dir, f"{root.rstrip('/')}/landing")
+    land_snapshots(spark, tables_dir, f"{root.rstrip('/')}/landing",
+                   days=None if backfill else current_days(spark, tables_dir))
     declare_tables(spark, database, root)
 
     def start(contract):
