@@ -7,7 +7,6 @@ cleaning runs inside whole-stage codegen with no shuffle.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from padron.functions.contacts import email_check, postal_code_check, prefix_merge, sentinel_to_null
 from padron.functions.numbers import canonical_integer_text, integer_value

@@ -99,21 +99,6 @@ def kept_downloads(spark: SparkSession, tables_dir: str, scope: str) -> KeptDown
     return KeptDownloads(read_fetches(spark, tables_dir), daily=(scope == "daily"))
 
 
-def restrict_to_fetches(lines: DataFrame, kept: DataFrame | KeptDownloads, registry: Registry,
-                        daily: bool = False) -> DataFrame:
-    """Lines of the registry's kept downloads (``kept`` from ``kept_fetches`` or a lookup)."""
-    lookup = kept if isinstance(kept, KeptDownloads) else _lookup_from_kept(kept)
-    return lookup.restrict(lines, registry)
-
-
-def _lookup_from_kept(kept: DataFrame) -> KeptDownloads:
-    lookup = KeptDownloads.__new__(KeptDownloads)
-    lookup.frame = kept
-    rows = kept.limit(MAX_INLINE_FETCH_IDS + 1).collect()
-    lookup.rows = rows if len(rows) <= MAX_INLINE_FETCH_IDS else None
-    return lookup
-
-
 def registry_lines(spark: SparkSession, tables_dir: str, registry: Registry, scope: str = "all",
                    fetches: DataFrame | KeptDownloads | None = None, columns=None) -> DataFrame:
     """Lines of one registry after the missing rule, one row per line_id.

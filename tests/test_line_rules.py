@@ -73,3 +73,29 @@ def test_surrogate_ids_ignore_partitioning(spark, small_dir):
     assert a == b
     assert [s for _, s in a] == list(range(10, 5010))
     assert all(s - k == 10 for k, s in a)
+
+
+def test_province_spelling_variants(spark, dataset_dir):
+    import unicodedata
+
+    from padron.registries import REGISTRIES
+    from padron.sources.lines import registry_lines
+
+    counts = {}
+    for reg in REGISTRIES:
+        for r in registry_lines(spark, dataset_dir, reg, "current", columns=["provincia"]).collect():
+            if r.provincia is not None:
+                counts[r.provincia] = counts.get(r.provincia, 0) + 1
+
+    def key(v):
+        base = "".join(c for c in unicodedata.normalize("NFKD", v) if not unicodedata.combining(c))
+        return " ".join(base.lower().split())
+    per_key = {}
+    for v in counts:
+        per_key[key(v)] = per_key.get(key(v), 0) + 1
+    want = [(key(v), v, n, per_key[key(v)]) for v, n in counts.items()]
+    assert_same_rows(sm.province_spelling_variants(spark, dataset_dir), want)
+    got = {r.variant: r.province_key for r in sm.province_spelling_variants(spark, dataset_dir).collect()}
+    # Case, accents and composed or decomposed forms never change the key.
+    for v, k in got.items():
+        assert k == key(unicodedata.normalize("NFC", v).upper())
