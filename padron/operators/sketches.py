@@ -30,16 +30,19 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, candidate_share: fl
     Candidates come from a frequent-items summary (Karp-Schenker-Papadimitriou), which
     keeps at most 1/``candidate_share`` counters per task and returns every key above
     that share, possibly with extras.  The candidates, bounded by that same number,
-    are broadcast and counted exactly in a second pass, so the shares are exact and no
-    key above ``min_share`` is missed.
+    are broadcast; one more pass counts each candidate exactly and all other rows
+    together, which also gives the total.  Shares are exact and no key above
+    ``min_share`` is missed.
     """
     rows = df.where(F.col(key).isNotNull()).select(key)
     support = candidate_share or min_share * 0.75
     candidates = (rows.stat.freqItems([key], support)
-                  .select(F.explode(F.col(f"{key}_freqItems")).alias(key)).distinct())
-    total = rows.agg(F.count(F.lit(1)).alias("_n"))
-    counted = (rows.join(F.broadcast(candidates), key, "left_semi")
-               .groupBy(key).agg(F.count(F.lit(1)).alias("_k")))
-    return (counted.crossJoin(F.broadcast(total))
+                  .select(F.explode(F.col(f"{key}_freqItems")).alias(key)).distinct()
+                  .withColumn("_candidate", F.lit(True)))
+    tally = (rows.join(F.broadcast(candidates), key, "left")
+             .groupBy(F.when(F.col("_candidate"), F.col(key)).alias(key))
+             .agg(F.count(F.lit(1)).alias("_k")))
+    total = tally.agg(F.sum("_k").alias("_n"))
+    return (tally.where(F.col(key).isNotNull()).crossJoin(F.broadcast(total))
             .select(key, (F.col("_k") / F.col("_n")).alias("share"))
             .where(F.col("share") >= min_share))

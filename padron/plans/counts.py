@@ -64,6 +64,22 @@ def counts_product(joined: DataFrame, sources: DataFrame, by: tuple = ()) -> Dat
                           "cantidad_registros_prov_categ", "fuente", "cantidad_registros_fuente")
 
 
+def category_and_pair_counts(directory: DataFrame, by: tuple = ()) -> tuple[DataFrame, DataFrame]:
+    """Category totals and (province, category) counts from one aggregation.
+
+    Rows are counted once per (category, province) -- NULL province included --
+    and both results are derived from that small aggregate: category totals sum
+    all its groups, pair counts keep the groups with a province.  The directory
+    is therefore scanned and shuffled once.
+    """
+    groups = (directory.where(F.col("categoria").isNotNull()).groupBy(*by, "categoria", "provincia")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    categories = groups.groupBy(*by, "categoria").agg(F.sum("_n").cast("bigint").alias("cantidad_registros_categoria"))
+    pairs = groups.where(F.col("provincia").isNotNull()).select(
+        *by, "provincia", "categoria", F.col("_n").cast("bigint").alias("cantidad_registros_prov_categ"))
+    return categories, pairs
+
+
 def counts_rows(spark: SparkSession, tables_dir: str, scope: str = "current",
                 directory: DataFrame | None = None) -> DataFrame:
     """The counts product without ids (per ``snapshot_date`` when ``scope='daily'``).
@@ -73,7 +89,7 @@ def counts_rows(spark: SparkSession, tables_dir: str, scope: str = "current",
     """
     by = ("snapshot_date",) if scope == "daily" else ()
     directory = directory if directory is not None else directory_rows(spark, tables_dir, scope)
-    joined = category_province_join(category_counts(directory, by), province_category_counts(directory, by), by)
+    joined = category_province_join(*category_and_pair_counts(directory, by), by)
     return counts_product(joined, source_counts_of(raw_sources(spark, tables_dir, scope), by), by)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.plans.directory import directory_rows
+from padron.session import run_folder
 from padron.sources.lines import union_all
 
 VERSION_COLUMNS = ("dataset", "cod_localidad", "nombre", "domicilio", "numero_de_telefono", "mail")
@@ -83,5 +84,7 @@ def score_pairs(pairs: DataFrame, versions: DataFrame, threshold: float = 0.6) -
 
 def venue_duplicate_matcher(spark: SparkSession, tables_dir: str, threshold: float = 0.6) -> DataFrame:
     """Pairs of venue versions, across registries and days, scored as the same venue."""
-    versions = venue_versions(directory_rows(spark, tables_dir, "daily"))
+    folder = run_folder(spark, "venue_versions")
+    venue_versions(directory_rows(spark, tables_dir, "daily")).write.parquet(folder)
+    versions = spark.read.parquet(folder)  # used by blocking and scoring; computed once
     return score_pairs(candidate_pairs(versions), versions, threshold)
