@@ -11,7 +11,7 @@ Spark chooses the product's strategy from the measured aggregate sizes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.operators.ids import with_consecutive_ids
@@ -64,20 +64,21 @@ def counts_product(joined: DataFrame, sources: DataFrame, by: tuple = ()) -> Dat
                           "cantidad_registros_prov_categ", "fuente", "cantidad_registros_fuente")
 
 
-def category_and_pair_counts(directory: DataFrame, by: tuple = ()) -> tuple[DataFrame, DataFrame]:
-    """Category totals and (province, category) counts from one aggregation.
+def category_province_totals(directory: DataFrame, by: tuple = ()) -> DataFrame:
+    """Each category total beside every province count of that category, from one aggregation.
 
     Rows are counted once per (category, province) -- NULL province included --
-    and both results are derived from that small aggregate: category totals sum
-    all its groups, pair counts keep the groups with a province.  The directory
-    is therefore scanned and shuffled once.
+    and the category total is a window sum over that small aggregate (one row per
+    observed pair), taken before the pairs without a province are dropped.  The
+    directory is scanned and shuffled once and no join is needed.
     """
     groups = (directory.where(F.col("categoria").isNotNull()).groupBy(*by, "categoria", "provincia")
               .agg(F.count(F.lit(1)).alias("_n")))
-    categories = groups.groupBy(*by, "categoria").agg(F.sum("_n").cast("bigint").alias("cantidad_registros_categoria"))
-    pairs = groups.where(F.col("provincia").isNotNull()).select(
-        *by, "provincia", "categoria", F.col("_n").cast("bigint").alias("cantidad_registros_prov_categ"))
-    return categories, pairs
+    total = F.sum("_n").over(Window.partitionBy(*by, "categoria"))
+    return (groups.withColumn("cantidad_registros_categoria", total.cast("bigint"))
+            .where(F.col("provincia").isNotNull())
+            .select(*by, "categoria", "cantidad_registros_categoria", "provincia",
+                    F.col("_n").cast("bigint").alias("cantidad_registros_prov_categ")))
 
 
 def counts_rows(spark: SparkSession, tables_dir: str, scope: str = "current",
@@ -89,7 +90,7 @@ def counts_rows(spark: SparkSession, tables_dir: str, scope: str = "current",
     """
     by = ("snapshot_date",) if scope == "daily" else ()
     directory = directory if directory is not None else directory_rows(spark, tables_dir, scope)
-    joined = category_province_join(*category_and_pair_counts(directory, by), by)
+    joined = category_province_totals(directory, by)
     return counts_product(joined, source_counts_of(raw_sources(spark, tables_dir, scope), by), by)
 
 
