@@ -44,6 +44,7 @@ REPORTS = [
     (sm.venues_per_department, sm.VENUES_PER_DEPARTMENT_SQL),
     (sm.duplicate_venue_lines, sm.DUPLICATE_VENUE_LINES_SQL),
     (sm.contact_quality_by_source, sm.CONTACT_QUALITY_BY_SOURCE_SQL),
+    (sm.province_code_conflicts, sm.PROVINCE_CODE_CONFLICTS_SQL),
     (dl.dataset_slugs, dl.DATASET_SLUGS_SQL),
     (dl.snapshot_labels, dl.SNAPSHOT_LABELS_SQL),
     (dl.late_landings, dl.LATE_LANDINGS_SQL),
