@@ -1,5 +1,5 @@
-"""SQL text shared by the reference queries that state, in plain SQL over the
-landed tables (registered as views under their own names), what each job returns.
+"""SQL text shared by the statements that say, in plain SQL over the landed
+tables (registered as views under their own names), what each job returns.
 
 The statements use only portable constructs (window functions, regular
 expressions, ``TRY_CAST``) so that an independent SQL engine can run them and the

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and a SQL reference engine over the tables."""
+"""Shared fixtures: one local Spark session and an independent SQL engine over the tables."""
 
 from __future__ import annotations
 
@@ -37,10 +37,7 @@ def tables_dir(name: str) -> str:
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def dataset_dir(request):
     """Folders with the landed tables: a scale sample and the odd-rows copy."""
-    folder = tables_dir(request.param)
-    if not os.path.isdir(folder):
-        folder = os.path.join(os.path.dirname(data_root().rstrip("/")), request.param)
-    return folder
+    return tables_dir(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +45,7 @@ def small_dir():
     return tables_dir("sf0.001")
 
 
-def reference(folder: str, sql: str):
+def sql_rows(folder: str, sql: str):
     """Rows of ``sql`` run by an independent SQL engine over the tables in ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

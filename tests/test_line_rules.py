@@ -1,9 +1,11 @@
-"""Per-line rule jobs against their reference SQL, on a scale sample and on odd rows."""
+"""Per-line rule jobs against SQL statements of what they return, on a scale sample and on odd rows."""
 
 import pytest
 
+from padron.plans import downloads as dl
 from padron.plans import line_rules as lr
-from tests.conftest import assert_same_rows, reference
+from padron.plans import summaries as sm
+from tests.conftest import assert_same_rows, sql_rows
 
 CASES = [
     (lr.clean_contacts, lr.CLEAN_CONTACTS_SQL),
@@ -20,8 +22,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, dataset_dir, job, sql):
-    assert_same_rows(job(spark, dataset_dir), reference(dataset_dir, sql))
+def test_matches_sql(spark, dataset_dir, job, sql):
+    assert_same_rows(job(spark, dataset_dir), sql_rows(dataset_dir, sql))
 
 
 def test_normalize_headers(spark, small_dir):
@@ -30,8 +32,6 @@ def test_normalize_headers(spark, small_dir):
     assert all(k[1] == v for k, v in rows.items())
 
 
-from padron.plans import downloads as dl  # noqa: E402
-from padron.plans import summaries as sm  # noqa: E402
 
 REPORTS = [
     (sm.source_counts, sm.SOURCE_COUNTS_SQL),
@@ -54,12 +54,12 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[c[0].__name__ for c in REPORTS])
-def test_report_matches_reference(spark, dataset_dir, job, sql):
-    assert_same_rows(job(spark, dataset_dir), reference(dataset_dir, sql))
+def test_report_matches_sql(spark, dataset_dir, job, sql):
+    assert_same_rows(job(spark, dataset_dir), sql_rows(dataset_dir, sql))
 
 
 def test_surrogate_ids(spark, dataset_dir):
-    assert_same_rows(lr.surrogate_ids(spark, dataset_dir), reference(dataset_dir, lr.SURROGATE_IDS_SQL))
+    assert_same_rows(lr.surrogate_ids(spark, dataset_dir), sql_rows(dataset_dir, lr.SURROGATE_IDS_SQL))
 
 
 def test_surrogate_ids_ignore_partitioning(spark, small_dir):
