@@ -148,11 +148,6 @@ def conform_to_table(frame: DataFrame, contract: Contract) -> DataFrame:
     return frame.select(*cols)
 
 
-def total_violations(report: DataFrame) -> DataFrame:
-    """Per table, the sum of its violations."""
-    return report.groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
-
-
 class ContractViolation(RuntimeError):
     """Raised when a frame breaks its table contract; the table is left untouched."""
 
