@@ -75,7 +75,8 @@ def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = No
     """Land, build, check all three tables, then switch each clean one.
 
     Landing covers the days of the current snapshots (earlier days were landed by
-    earlier runs; ``backfill`` lands every kept day).  The directory is staged
+    earlier runs; ``backfill`` lands every kept day), and the tables are built from
+    the landed archive, so only those days' folders are read.  The directory is staged
     first and the counts table is built from the staged copy, so the registry
     lines are read and cleaned once.  Returns one row per table: table_name,
     rows_staged, violations, loaded.
@@ -84,9 +85,10 @@ def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = No
         database, root = fresh_database(spark)
     root = root or shared_dir(spark)
     lt = load_time or run_time()
-    land_snapshots(spark, tables_dir, f"{root.rstrip('/')}/landing",
-                   days=None if backfill else current_days(spark, tables_dir))
+    landing = f"{root.rstrip('/')}/landing"
+    land_snapshots(spark, tables_dir, landing, days=None if backfill else current_days(spark, tables_dir))
     declare_tables(spark, database, root)
+    tables_dir = landing  # build from the dated archive: only the current days' folders are read
 
     def start(contract):
         return last_issued_id(spark, database, contract.table) + 1

@@ -80,16 +80,25 @@ class KeptDownloads:
         self.rows = rows if len(rows) <= MAX_INLINE_FETCH_IDS else None
 
     def restrict(self, lines: DataFrame, registry: Registry) -> DataFrame:
-        """Lines of the registry's kept downloads, with the download's ``snapshot_date``."""
+        """Lines of the registry's kept downloads, with the download's ``snapshot_date``.
+
+        Lines read from the dated archive already carry ``snapshot_date`` as a
+        partition column; the kept days are then also filtered on it, so only
+        their folders are listed and read.
+        """
+        dated = "snapshot_date" in lines.columns
         if self.rows is None:
             mine = self.frame.where(F.col("dataset") == registry.dataset).select("fetch_id", "snapshot_date")
-            return lines.join(mine, "fetch_id", "inner")
+            return lines.join(mine, ["fetch_id", "snapshot_date"] if dated else ["fetch_id"], "inner")
         mine = [r for r in self.rows if r.dataset == registry.dataset]
         if not mine:
-            return lines.where(F.lit(False)).withColumn("snapshot_date", F.lit(None).cast("date"))
+            empty = lines.where(F.lit(False))
+            return empty if dated else empty.withColumn("snapshot_date", F.lit(None).cast("date"))
+        kept = lines.where(F.col("fetch_id").isin([r.fetch_id for r in mine]))
+        if dated:
+            return kept.where(F.col("snapshot_date").isin(sorted({r.snapshot_date for r in mine})))
         dates = F.create_map(*[x for r in mine for x in (F.lit(r.fetch_id), F.lit(r.snapshot_date))])
-        return (lines.where(F.col("fetch_id").isin([r.fetch_id for r in mine]))
-                .withColumn("snapshot_date", dates[F.col("fetch_id")]))
+        return kept.withColumn("snapshot_date", dates[F.col("fetch_id")])
 
 
 def kept_downloads(spark: SparkSession, tables_dir: str, scope: str) -> KeptDownloads | None:
@@ -112,7 +121,10 @@ def registry_lines(spark: SparkSession, tables_dir: str, registry: Registry, sco
     """
     lines = read_raw_lines(spark, tables_dir, registry)
     if columns is not None:
-        lines = lines.select("line_id", "fetch_id", *[c for c in registry.columns if c in set(columns)])
+        dated = ["snapshot_date"] if "snapshot_date" in lines.columns else []
+        lines = lines.select("line_id", "fetch_id", *dated, *[c for c in registry.columns if c in set(columns)])
+    elif "snapshot_date" in lines.columns:
+        lines = lines.select("line_id", "fetch_id", "snapshot_date", *registry.columns)
     if scope != "all":
         if not isinstance(fetches, KeptDownloads):
             fetches = KeptDownloads(fetches if fetches is not None else read_fetches(spark, tables_dir),

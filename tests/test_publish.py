@@ -105,3 +105,19 @@ def test_csv_table_refresh_keeps_raw_values(spark, small_dir):
     want = registry_lines(spark, small_dir, CINEMAS, "current").drop("fetch_id", "snapshot_date")
     assert sorted(map(tuple, staged.select(*want.columns).collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_full_refresh_from_archive_matches_raw_builds(spark, dataset_dir):
+    from padron.plans.checks import load_contract_report
+    from padron.plans.capacity import build_capacity
+    from padron.plans.counts import build_registry_counts
+    report = {r.table_name: r for r in pb.full_refresh(spark, dataset_dir).collect()}
+    lt = "2024-06-09 08:00:00"
+    expected = {r.table_name: r.v for r in load_contract_report(spark, dataset_dir, lt)
+                .groupBy("table_name").agg(F.sum("violations").alias("v")).collect()}
+    sizes = {"centros_cultura": build_venue_directory(spark, dataset_dir, lt).count(),
+             "cantidades": build_registry_counts(spark, dataset_dir, lt).count(),
+             "info_cines_provincia": build_capacity(spark, dataset_dir, lt).count()}
+    for name, row in report.items():
+        assert row.rows_staged == sizes[name]
+        assert row.violations == expected[name]
