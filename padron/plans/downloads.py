@@ -36,12 +36,13 @@ SNAPSHOT_LABELS_SQL = (
 def late_landings(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
     """Good downloads stored more than ``max_delay_seconds`` after they started."""
     fetches = read_fetches(spark, tables_dir)
-    delay = (F.unix_micros(F.col("landed_at").cast("timestamp")) -
-             F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    # Differences of zone-less timestamps: independent of the session time zone.
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
     rows = fetches.where((F.col("http_status") == 200) & F.col("landed_at").isNotNull())
-    rows = rows.withColumn("_delay_us", delay).where(F.col("_delay_us") > max_delay_seconds * 1_000_000)
+    rows = rows.where(delay_us > F.lit(max_delay_seconds * 1_000_000))
     return rows.select("fetch_id", "dataset", "fetched_at", "landed_at",
-                       F.floor(F.col("_delay_us") / 1_000_000).cast("bigint").alias("delay_seconds"))
+                       F.timestamp_diff("SECOND", F.col("fetched_at"), F.col("landed_at")).cast("bigint")
+                       .alias("delay_seconds"))
 
 
 LATE_LANDINGS_SQL = (
