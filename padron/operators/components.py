@@ -4,7 +4,9 @@ Nodes are linked when they share a key (a telephone, an e-mail).  Each round, ev
 key takes the smallest label among its nodes and every node the smallest label
 among its keys; both steps are grouped aggregations with map-side partial minima,
 so a key shared by a third of all nodes is reduced before the shuffle instead of
-being gathered into one task, and no pairs of nodes are ever produced.  Labels
+being gathered into one task, and no pairs of nodes are ever produced.  Each round
+also jumps pointers (a node takes its label's label), which shortens long chains
+geometrically instead of by one step per round.  Labels
 are written to the shared folder each round, which cuts the lineage and lets a
 lost executor recompute only the current round.  Rounds continue until no label
 changes (the graph's diameter bounds their number).
@@ -36,13 +38,19 @@ def connected_components(node_keys: DataFrame, nodes: DataFrame, max_rounds: int
     links = spark.read.parquet(links_path)
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
     for rnd in range(max_rounds):
-        key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        # Pointer jumping on the previous round's (written) labels: take the label's label.
+        lookup = labels.select(F.col("node").alias("_via_node"), F.col("label").alias("_via_label"))
+        jumped = (labels.join(lookup, F.col("label") == F.col("_via_node"), "left")
+                  .select("node", F.col("label").alias("_old"),
+                          F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")))
+        key_min = links.join(jumped.select("node", "label"), "node").groupBy("key").agg(
+            F.min("label").alias("key_label"))
         via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("new_label"))
-        updated = (labels.join(via_keys, "node", "left")
+        updated = (jumped.join(via_keys, "node", "left")
                    .select("node", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label")))
-                           .alias("label"), (F.col("new_label") < F.col("label")).alias("_changed")))
+                           .alias("label"), "_old"))
         path = f"{root}/round-{rnd}"
-        updated.write.parquet(path)
+        updated.select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")).write.parquet(path)
         written = spark.read.parquet(path)
         if written.where(F.col("_changed")).limit(1).count() == 0:
             return written.select("node", "label")
