@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.numbers import integer_value
 from padron.registries import CINEMAS
+from padron.session import run_folder
 from padron.sources.lines import registry_lines
 
 MIN_GROUP_LINES = 3
@@ -57,7 +58,9 @@ def seat_count_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per province of the current cinema snapshot: screens, observed seats, imputed lines and seats with fills."""
     lines = registry_lines(spark, tables_dir, CINEMAS, "current",
                            columns=["provincia", "tipo_gestion", "pantallas", "butacas"])
-    features = seat_features(lines)
+    folder = run_folder(spark, "seat_features")
+    seat_features(lines).write.parquet(folder)
+    features = spark.read.parquet(folder)  # read by three model levels and the fill; computed once
     filled = impute_seats(features, fit_seat_model(features))
     return (filled.where(F.col("provincia").isNotNull()).groupBy("provincia").agg(
         F.coalesce(F.sum("screens"), F.lit(0)).cast("bigint").alias("cantidad_de_pantallas"),
