@@ -43,9 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="padron-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="padron-"))  # read back by later calls
     return sc.getCheckpointDir().rstrip("/")
 
 
