@@ -1,15 +1,19 @@
-"""Connected components of a node-key graph by iterative minimum-label propagation.
-
-Nodes are linked when they share a key (a telephone, an e-mail).  Each round, every
-key takes the smallest label among its nodes and every node the smallest label
-among its keys; both steps are grouped aggregations with map-side partial minima,
-so a key shared by a third of all nodes is reduced before the shuffle instead of
-being gathered into one task, and no pairs of nodes are ever produced.  Each round
-also jumps pointers (a node takes its label's label), which shortens long chains
-geometrically instead of by one step per round.  Labels
-are written to the shared folder each round, which cuts the lineage and lets a
-lost executor recompute only the current round.  Rounds continue until no label
-changes (the graph's diameter bounds their number).
+"""Connected components of a node-key graph by minimum labels, hooking and pointer jumping.
+
+Nodes are linked when they share a key (a telephone, an e-mail).  In each round
+
+* every key takes the smallest label among its nodes and every node the smallest label among its
+  keys;
+* that smallest label is also passed to the node that the node was labelled with, so whole trees
+  of nodes move at once;
+* every node takes its label's label.
+
+The number of rounds therefore grows with the logarithm of the longest chain, in whatever order
+its nodes are numbered, and rounds continue until no label changes.  All steps are grouped minima
+with map-side partial results: a key or label shared by a third of all nodes is reduced before the
+shuffle, and no pairs of nodes are produced.  Labels are written to the shared folder each round,
+which cuts the lineage and lets a lost executor recompute only the current round; labels of
+earlier rounds are deleted.
 """
 
 from __future__ import annotations
@@ -17,14 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.session import run_folder
+from padron.session import drop_written, run_folder, written
 
 
-class NotConverged(RuntimeError):
-    """Raised when labels still change after the allowed number of rounds."""
-
-
-def connected_components(node_keys: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(node_keys: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` -> ``label`` (the smallest node of its component).
 
     ``node_keys`` has columns (node, key); ``nodes`` has column node and lists every
@@ -32,27 +32,26 @@ def connected_components(node_keys: DataFrame, nodes: DataFrame, max_rounds: int
     """
     spark = nodes.sparkSession
     root = run_folder(spark, "components")
-    links = node_keys.where(F.col("key").isNotNull()).distinct()
-    links_path = f"{root}/links"
-    links.write.parquet(links_path)
-    links = spark.read.parquet(links_path)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for rnd in range(max_rounds):
-        # Pointer jumping on the previous round's (written) labels: take the label's label.
-        lookup = labels.select(F.col("node").alias("_via_node"), F.col("label").alias("_via_label"))
-        jumped = (labels.join(lookup, F.col("label") == F.col("_via_node"), "left")
-                  .select("node", F.col("label").alias("_old"),
-                          F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")))
-        key_min = links.join(jumped.select("node", "label"), "node").groupBy("key").agg(
-            F.min("label").alias("key_label"))
-        via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("new_label"))
-        updated = (jumped.join(via_keys, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label")))
-                           .alias("label"), "_old"))
-        path = f"{root}/round-{rnd}"
-        updated.select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")).write.parquet(path)
-        written = spark.read.parquet(path)
-        if written.where(F.col("_changed")).limit(1).count() == 0:
-            return written.select("node", "label")
-        labels = written.select("node", "label")
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")
+    links = written(node_keys.where(F.col("key").isNotNull()).select("node", "key").distinct(), f"{root}/links")
+    labels = written(nodes.select("node", F.col("node").alias("label")).distinct(), f"{root}/round-0")
+    done = 0
+    while True:
+        key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        found = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("found"))
+        passed = (labels.join(found, "node").where(F.col("found") < F.col("label"))
+                  .groupBy(F.col("label").alias("node")).agg(F.min("found").alias("passed")))
+        moved = (labels.join(found, "node", "left").join(passed, "node", "left")
+                 .select("node", F.col("label").alias("_old"), F.least("label", "found", "passed").alias("label")))
+        moved = written(moved, f"{root}/moved-{done + 1}")
+        roots = moved.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        jumped = moved.join(roots, "label").select("node", F.col("_next").alias("label"),
+                                                   (F.col("_next") < F.col("_old")).alias("_changed"))
+        jumped = written(jumped, f"{root}/round-{done + 1}")
+        changed = not jumped.where("_changed").isEmpty()
+        drop_written(spark, f"{root}/moved-{done + 1}")
+        drop_written(spark, f"{root}/round-{done}")
+        done += 1
+        labels = jumped.select("node", "label")
+        if not changed:
+            drop_written(spark, f"{root}/links")
+            return labels

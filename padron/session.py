@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "padron", shuffle_partitions: int | None = None) -> SparkSession:
@@ -47,7 +46,25 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_run_folders: set[str] = set()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder, unique to this run."""
-    root = shared_dir(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _run_folders.add(folder)
+    return folder
+
+
+def drop_written(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that this run wrote below one of its own run folders."""
+    if not any(path == f or path.startswith(f"{f}/") for f in _run_folders):
+        raise ValueError(f"{path} was not made by this run")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored once as Parquet and read back, so that later steps neither recompute nor lose it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
