@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.words import text_slices
@@ -32,6 +32,11 @@ BUCKET_BITS = 18
 THRESHOLD = 0.7
 
 
+def held_out() -> Column:
+    """The third of all documents whose labels are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 @dataclass(frozen=True)
 class SubwordModel:
     """``weight``: each n-gram bucket's share in the log odds of a word; ``bias``: what every word has."""
@@ -163,10 +168,19 @@ def score_documents(docs: DataFrame, model: SubwordModel, threshold: float = THR
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, whole, that score below ``threshold``."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                found = score_texts([t or "" for t in part.column("text").to_pylist()], model)
+                yield part.filter(pa.array(found < threshold))
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from two thirds of the labels; the rest is held out for measuring."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit_toxicity(docs, labels.where(~held_out))
-    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    model = fit_toxicity(docs, labels.where(~held_out()))
+    return score_documents(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
