@@ -130,7 +130,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                       F.when(F.col("blocks") == 1, -1).otherwise(F.least("block", "against")).alias("first_block"),
                       F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("block", "against"))
                       .alias("second_block")))
-    links = written(compare_families(placed.join(docs.select("doc_id", "text"), "doc_id"), percent), f"{root}/links")
+    texts = docs.select("doc_id", "text").hint("merge")  # how many rows ``placed`` has is not known beforehand
+    links = written(compare_families(placed.join(texts, "doc_id"), percent), f"{root}/links")
     edges = links.select(F.col("doc_id").alias("node"), F.col("other").alias("key")).unionByName(
         links.select(F.col("other").alias("node"), F.col("other").alias("key")))
     components = connected_components(edges, edges.select("node"))
