@@ -18,7 +18,7 @@ result.  Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,23 @@ BLOCK = 256
 _SLAB = 4096
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def five_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, shingle) of five consecutive words."""
+    return word_shingles(*words(texts), SHINGLE_WORDS)
+
+
+def sketch_documents(docs: DataFrame, shingler: Shingler = five_words, n_bands: int = BANDS) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets) and the bands of the sketch."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                row, shingle = word_shingles(*words(part.column("text")), SHINGLE_WORDS)
+                row, shingle = shingler(part.column("text"))
                 size, key = set_keys(row, shingle, part.num_rows)
-                bands = band_keys(similarity_sketches(row, shingle, part.num_rows, BANDS * BAND_SIZE), BANDS)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS),
+                bands = band_keys(similarity_sketches(row, shingle, part.num_rows, n_bands * BAND_SIZE), n_bands)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * n_bands),
                                                  pa.array(bands.reshape(-1)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(size), pa.array(key), lists],
                                                  ["doc_id", "n_shingles", "set_key", "bands"])
@@ -79,7 +87,7 @@ def linked_sets(row: np.ndarray, element: np.ndarray, rows: int, percent: int) -
         label = lowest
 
 
-def compare_families(members: DataFrame, percent: int) -> DataFrame:
+def compare_families(members: DataFrame, percent: int, shingler: Shingler = five_words) -> DataFrame:
     """(doc_id, other) links from rows with doc_id, text, family and the task they are compared in."""
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([("family", "ascending"), ("doc_id", "ascending")])
@@ -87,7 +95,7 @@ def compare_families(members: DataFrame, percent: int) -> DataFrame:
         rows, shingles, before = [], [], 0
         for batch in group.select(["text"]).combine_chunks().to_batches():
             for part in text_slices(batch):
-                row, shingle = word_shingles(*words(part.column("text")), SHINGLE_WORDS)
+                row, shingle = shingler(part.column("text"))
                 rows.append(row + before)
                 shingles.append(shingle)
                 before += part.num_rows
@@ -101,14 +109,15 @@ def compare_families(members: DataFrame, percent: int) -> DataFrame:
     return members.groupBy("task", "first_block", "second_block").applyInArrow(compare, "doc_id long, other long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, shingler: Shingler = five_words,
+                    n_bands: int = BANDS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Two documents are linked when their common shingles are at least ``percent`` % of all their shingles.
     """
     spark = docs.sparkSession
     root = run_folder(spark, "near-duplicates")
-    sets = written(sketch_documents(docs), f"{root}/sets")
+    sets = written(sketch_documents(docs, shingler, n_bands), f"{root}/sets")
     some = sets.where("n_shingles > 0")
     first = written(some.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"),
                                                               F.first("bands").alias("bands")), f"{root}/first")
@@ -131,7 +140,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                       F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("block", "against"))
                       .alias("second_block")))
     texts = docs.select("doc_id", "text").hint("merge")  # how many rows ``placed`` has is not known beforehand
-    links = written(compare_families(placed.join(texts, "doc_id"), percent), f"{root}/links")
+    links = written(compare_families(placed.join(texts, "doc_id"), percent, shingler), f"{root}/links")
     edges = links.select(F.col("doc_id").alias("node"), F.col("other").alias("key")).unionByName(
         links.select(F.col("other").alias("node"), F.col("other").alias("key")))
     components = connected_components(edges, edges.select("node"))
