@@ -6,11 +6,10 @@ its partition, the per-partition row counts (one row per partition) are turned
 into running offsets, and the offsets are broadcast back.  The result equals
 ``row_number()`` over the same order, whatever the input partitioning.
 
-The sorted rows, stamped with partition and position, are written once as a
-Parquet table in the shared folder before counting.  The sampled range bounds,
-and with them the partition counts, can then no longer change between the
-counting job and the id assignment, a lost executor cannot make them change,
-and the upstream plan runs once (a reliable RDD checkpoint would run it twice).
+The rows are written to the shared folder first, since finding range bounds reads them
+twice: whatever made them runs once.  The sorted rows, stamped with partition and
+position, are written again before counting, so the bounds cannot change between the
+counting job and the id assignment, not even when an executor is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.session import run_folder
+from padron.session import drop_written, run_folder, written
 
 
 def with_consecutive_ids(df: DataFrame, order: list[Column | str], id_col: str = "id", start: int | Column = 1,
@@ -31,12 +30,14 @@ def with_consecutive_ids(df: DataFrame, order: list[Column | str], id_col: str =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     folder = run_folder(spark, "ids")
-    (df.repartitionByRange(n, *order_cols)
+    rows = written(df, f"{folder}/rows")
+    (rows.repartitionByRange(n, *order_cols)
      .sortWithinPartitions(*order_cols)
      .withColumn("_part", F.spark_partition_id())
      .withColumn("_pos", F.monotonically_increasing_id())
-     .write.parquet(folder))
-    staged = spark.read.parquet(folder)
+     .write.parquet(f"{folder}/sorted"))
+    drop_written(spark, f"{folder}/rows")
+    staged = spark.read.parquet(f"{folder}/sorted")
     # One row per partition: its size and first position; running sum gives the offset.
     per_part = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     offsets = per_part.withColumn(

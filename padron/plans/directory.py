@@ -30,12 +30,12 @@ CONFORM_SOURCES = CONFORMED_COLUMNS + tuple(old for old, _ in HEADER_RENAMES)
 
 
 def conformed_lines(spark: SparkSession, tables_dir: str, scope: str = "current",
-                    registries: tuple = REGISTRIES, extra: tuple = ()) -> DataFrame:
+                    registries: tuple = REGISTRIES, extra: tuple = (), days: list | None = None) -> DataFrame:
     """Conformed 13-column lines of every registry with dataset, order, line_id (and snapshot_date).
 
     ``extra`` raw columns (e.g. ``fuente``) are carried along unchanged.
     """
-    fetches = kept_downloads(spark, tables_dir, scope)
+    fetches = kept_downloads(spark, tables_dir, scope, days)
     frames = []
     for reg in registries:
         lines = labelled(registry_lines(spark, tables_dir, reg, scope, fetches, CONFORM_SOURCES + tuple(extra)),
@@ -47,13 +47,13 @@ def conformed_lines(spark: SparkSession, tables_dir: str, scope: str = "current"
 
 
 def directory_rows(spark: SparkSession, tables_dir: str, scope: str = "current", flags: bool = False,
-                   registries: tuple = REGISTRIES) -> DataFrame:
+                   registries: tuple = REGISTRIES, days: list | None = None) -> DataFrame:
     """Cleaned directory rows (no id yet) with dataset, registry_order, line_id.
 
     With ``flags`` the rows also carry ``_bad_<column>`` for code values that did
     not become an integer, which the table contract reports.
     """
-    conformed = conformed_lines(spark, tables_dir, scope, registries)
+    conformed = conformed_lines(spark, tables_dir, scope, registries, days=days)
     keep = ["dataset", "registry_order", "line_id"] + (["snapshot_date"] if scope == "daily" else [])
     if flags:
         keep += [integer_fails(src).alias(f"_bad_{dst}") for dst, src in INTEGER_SOURCES.items()]

@@ -2,11 +2,11 @@
 
 Lines of every kept daily download are cleaned and collapsed to distinct venue
 versions (a venue listed unchanged for many days is one version).  Candidate
-pairs come from blocking keys -- the cleaned telephone, the normalised e-mail,
-and the locality with the sound of the name -- and each version is paired with
-its block's representative (the smallest version), so a block of n versions
-yields n - 1 pairs, never n^2, and a giant block costs no more than its size.
-Every candidate pair is scored on name, address, telephone, e-mail and locality
+pairs share a specific key -- the cleaned telephone, the normalised e-mail or, within
+a locality, the sound of the name's last word or the last word of the address (mostly
+the street number) -- and all versions that share one are compared.  Without a common
+telephone or e-mail, a pair can only reach the threshold if name and address both
+nearly agree, so an error in one leaves the key of the other.  Every candidate pair is scored on name, address, telephone, e-mail and locality
 agreement; pairs reaching the threshold are reported.
 """
 
@@ -24,8 +24,8 @@ WEIGHTS = {"name": 0.35, "address": 0.2, "phone": 0.2, "mail": 0.15, "locality":
 
 
 def _norm_text(c: Column) -> Column:
-    """Lower case, accents dropped (common Spanish letters), punctuation to spaces, spaces collapsed."""
-    base = F.translate(F.lower(c), "áéíóúüñàèìòù", "aeiouunaeiou")
+    """Lower case, accents dropped (also those stored as marks of their own), punctuation to spaces, spaces collapsed."""
+    base = F.translate(F.regexp_replace(F.lower(c), r"\p{M}", ""), "áéíóúüñàèìòù", "aeiouunaeiou")
     return F.trim(F.regexp_replace(F.regexp_replace(base, r"[^a-z0-9]+", " "), r"\s+", " "))
 
 
@@ -47,17 +47,16 @@ def venue_versions(rows: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(versions: DataFrame) -> DataFrame:
-    """(vid, rep) pairs: each version with the smallest version of every block it belongs to."""
-    keyed = union_all([
-        versions.select("vid", F.concat(F.lit("t:"), F.col("numero_de_telefono")).alias("block")),
-        versions.select("vid", F.when(F.col("mail_key").contains("@"), F.concat(F.lit("m:"), F.col("mail_key")))
-                        .alias("block")),
-        versions.select("vid", F.concat(F.lit("n:"), F.col("cod_localidad").cast("string"), F.lit(":"),
-                                        F.soundex(F.col("name_key"))).alias("block")),
-    ]).where(F.col("block").isNotNull())
-    reps = keyed.groupBy("block").agg(F.min("vid").alias("rep"))
-    return (keyed.join(reps, "block").where(F.col("vid") != F.col("rep"))
-            .select("vid", "rep").distinct())
+    """(vid, rep) pairs of versions that share a key, the smaller version as rep."""
+    def in_locality(kind: str, word: Column) -> Column:
+        return F.when(word != "", F.concat(F.lit(f"{kind}:"), F.col("cod_localidad").cast("string"), F.lit(":"), word))
+    keyed = versions.select("vid", F.explode(F.array_compact(F.array(
+        F.concat(F.lit("t:"), F.col("numero_de_telefono")),
+        F.when(F.col("mail_key").contains("@"), F.concat(F.lit("m:"), F.col("mail_key"))),
+        in_locality("n", F.soundex(F.substring_index("name_key", " ", -1))),
+        in_locality("a", F.substring_index("address_key", " ", -1))))).alias("block"))
+    other = keyed.select(F.col("vid").alias("rep"), "block")
+    return keyed.join(other, "block").where(F.col("vid") > F.col("rep")).select("vid", "rep").distinct()
 
 
 def score_pairs(pairs: DataFrame, versions: DataFrame, threshold: float = 0.6) -> DataFrame:

@@ -25,11 +25,11 @@ from padron.plans.capacity import build_capacity
 from padron.plans.counts import build_registry_counts
 from padron.plans.directory import TABLE_COLUMNS, build_venue_directory
 from padron.registries import CINEMAS
-from padron.session import run_folder, shared_dir
+from padron.session import run_folder, shared_dir, written
 from padron.sources import jdbc as jdbc_sink
 from padron.sources.csvfiles import read_registry_csv, write_registry_csv
 from padron.sources.landing import land_snapshots
-from padron.sources.lines import KeptDownloads, read_fetches, registry_lines
+from padron.sources.lines import registry_lines
 from padron.sources.tables import (
     declare_tables,
     last_issued_id,
@@ -51,8 +51,7 @@ def fresh_database(spark: SparkSession, prefix: str = "tablas_cultura") -> tuple
 def _stage(spark: SparkSession, database: str, contract, frame: DataFrame) -> tuple[str, DataFrame]:
     """Write the frame to a new folder beside the live table; the folder and the staged rows."""
     folder = f"{table_location(spark, database, contract.table).rsplit('/', 1)[0]}/load-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    return folder, spark.read.parquet(folder)
+    return folder, written(frame, folder)
 
 
 def _staged_summary(staged: DataFrame, contract) -> tuple[int, int, int | None]:
@@ -63,20 +62,13 @@ def _staged_summary(staged: DataFrame, contract) -> tuple[int, int, int | None]:
     return int(row.n), int(row.v or 0), row.last
 
 
-def current_days(spark: SparkSession, tables_dir: str) -> list:
-    """Calendar days of the registries' current snapshots."""
-    kept = KeptDownloads(read_fetches(spark, tables_dir))
-    rows = kept.rows if kept.rows is not None else kept.frame.select("snapshot_date").distinct().collect()
-    return sorted({r.snapshot_date for r in rows})
-
-
 def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = None, root: str | None = None,
-                 load_time: str | None = None, backfill: bool = False) -> DataFrame:
+                 load_time: str | None = None) -> DataFrame:
     """Land, build, check all three tables, then switch each clean one.
 
-    Landing covers the days of the current snapshots (earlier days were landed by
-    earlier runs; ``backfill`` lands every kept day), and the tables are built from
-    the landed archive, so only those days' folders are read.  The directory is staged
+    Landing covers every kept day that the archive lacks or holds from an older
+    download; the tables are built from the archive, of which only the current days'
+    folders are read.  The directory is staged
     first and the counts table is built from the staged copy, so the registry
     lines are read and cleaned once.  Returns one row per table: table_name,
     rows_staged, violations, loaded.
@@ -86,7 +78,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = No
     root = root or shared_dir(spark)
     lt = load_time or run_time()
     landing = f"{root.rstrip('/')}/landing"
-    land_snapshots(spark, tables_dir, landing, days=None if backfill else current_days(spark, tables_dir))
+    land_snapshots(spark, tables_dir, landing)
     declare_tables(spark, database, root)
     tables_dir = landing  # build from the dated archive: only the current days' folders are read
 
@@ -210,9 +202,10 @@ def publish(spark: SparkSession, tables_dir: str, contract, build, database: str
     The staged copy is returned whether or not the load went through, so callers
     can see what was built; the live table changes only when the checks pass.
     """
+    root = shared_dir(spark)
     if database is None:
         database, root = fresh_database(spark)
-        declare_tables(spark, database, root)
+    declare_tables(spark, database, root)
     start = last_issued_id(spark, database, contract.table) + 1
     folder, staged = _stage(spark, database, contract, build(spark, tables_dir, load_time or run_time(), start=start))
     _, violations, last = _staged_summary(staged, contract)
@@ -221,16 +214,16 @@ def publish(spark: SparkSession, tables_dir: str, contract, build, database: str
     return staged.select(*contract.types.keys())
 
 
-def venue_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def venue_directory(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Build, check and refresh centros_cultura; the directory rows built."""
-    return publish(spark, tables_dir, CENTROS_CULTURA, build_venue_directory)
+    return publish(spark, tables_dir, CENTROS_CULTURA, build_venue_directory, database)
 
 
-def registry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_counts(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Build, check and refresh cantidades; the counts rows built."""
-    return publish(spark, tables_dir, CANTIDADES, build_registry_counts)
+    return publish(spark, tables_dir, CANTIDADES, build_registry_counts, database)
 
 
-def capacity_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capacity_by_province(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Build, check and refresh info_cines_provincia; the capacity rows built."""
-    return publish(spark, tables_dir, INFO_CINES_PROVINCIA, build_capacity)
+    return publish(spark, tables_dir, INFO_CINES_PROVINCIA, build_capacity, database)

@@ -4,8 +4,8 @@ Every registry download is logged in ``feed_fetches``; its lines sit in the
 registry's line table.  A *kept* download is the last good (HTTP 200) one of its
 scope: of all time for the current snapshot, or of its calendar day for daily
 snapshots.  Kept fetch ids are pushed into the line-table scan as an ``IN``
-filter, so Parquet skips row groups of other downloads; when the list would be
-large, a semi-join against the kept downloads is used instead.
+filter where there is one for each registry or the caller names the days, so Parquet
+skips row groups of other downloads; jobs over every day join the kept downloads.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.missing import null_if_missing_sql
+from padron.functions.naming import fold_headers
 from padron.registries import FETCH_SCHEMA, REGISTRIES, Registry
 
-# Above this many kept downloads the scan is restricted by a join, not a literal list.
-MAX_INLINE_FETCH_IDS = 2000
+# Columns that are not registry headers: ids, and the folders of a dated archive.
+OWN_COLUMNS = ("line_id", "fetch_id", "dataset_slug", "snapshot_month", "snapshot_date")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,9 +33,26 @@ def read_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FETCH_SCHEMA).parquet(table_path(tables_dir, "feed_fetches"))
 
 
+def stored_headers(spark: SparkSession, tables_dir: str, registry: Registry) -> dict[str, str]:
+    """The registry headers of its line table, by folded name; two that fold to one name are an error."""
+    names = [c for c in spark.read.parquet(table_path(tables_dir, registry.table)).columns if c not in OWN_COLUMNS]
+    return dict(zip(fold_headers(names, registry.table), names))
+
+
 def read_raw_lines(spark: SparkSession, tables_dir: str, registry: Registry) -> DataFrame:
-    """A registry's line table, read with its declared all-text schema; values untouched."""
-    return spark.read.schema(registry.schema).parquet(table_path(tables_dir, registry.table))
+    """A registry's line table as text under the registry's column names; values untouched.
+
+    Stored headers are matched after folding (``Categoría`` is ``categoria``); a column
+    that the registry has and the table lacks is an error.
+    """
+    table = spark.read.parquet(table_path(tables_dir, registry.table))
+    headers = stored_headers(spark, tables_dir, registry)
+    if missing := [c for c in registry.columns if c not in headers]:
+        raise ValueError(f"{registry.table}: no column {', '.join(missing)}")
+    day = ["snapshot_date"] if "snapshot_date" in table.columns else []
+    return table.select(F.col("line_id").cast("bigint").alias("line_id"), F.col("fetch_id").cast("bigint")
+                        .alias("fetch_id"), *day,
+                        *[table[f"`{headers[c]}`"].cast("string").alias(c) for c in registry.columns])
 
 
 def apply_missing_rule(lines: DataFrame) -> DataFrame:
@@ -72,12 +90,16 @@ def kept_fetches(fetches: DataFrame, daily: bool = False) -> DataFrame:
 
 
 class KeptDownloads:
-    """The kept downloads of one scope, looked up once and shared by every registry of a job."""
+    """The kept downloads of one scope, looked up once and shared by every registry of a job.
 
-    def __init__(self, fetches: DataFrame, daily: bool = False):
+    ``days`` chooses among daily downloads before any line is read.
+    """
+
+    def __init__(self, fetches: DataFrame, daily: bool = False, days: list | None = None):
         self.frame = kept_fetches(fetches, daily)
-        rows = self.frame.limit(MAX_INLINE_FETCH_IDS + 1).collect()
-        self.rows = rows if len(rows) <= MAX_INLINE_FETCH_IDS else None
+        if days is not None:
+            self.frame = self.frame.where(F.col("snapshot_date").isin(days))
+        self.rows = None if daily and days is None else self.frame.collect()
 
     def restrict(self, lines: DataFrame, registry: Registry) -> DataFrame:
         """Lines of the registry's kept downloads, with the download's ``snapshot_date``.
@@ -87,25 +109,20 @@ class KeptDownloads:
         their folders are listed and read.
         """
         dated = "snapshot_date" in lines.columns
-        if self.rows is None:
-            mine = self.frame.where(F.col("dataset") == registry.dataset).select("fetch_id", "snapshot_date")
-            return lines.join(mine, ["fetch_id", "snapshot_date"] if dated else ["fetch_id"], "inner")
-        mine = [r for r in self.rows if r.dataset == registry.dataset]
-        if not mine:
-            empty = lines.where(F.lit(False))
-            return empty if dated else empty.withColumn("snapshot_date", F.lit(None).cast("date"))
-        kept = lines.where(F.col("fetch_id").isin([r.fetch_id for r in mine]))
-        if dated:
-            return kept.where(F.col("snapshot_date").isin(sorted({r.snapshot_date for r in mine})))
-        dates = F.create_map(*[x for r in mine for x in (F.lit(r.fetch_id), F.lit(r.snapshot_date))])
-        return kept.withColumn("snapshot_date", dates[F.col("fetch_id")])
-
-
-def kept_downloads(spark: SparkSession, tables_dir: str, scope: str) -> KeptDownloads | None:
+        mine = self.frame.where(F.col("dataset") == registry.dataset).select("fetch_id", "snapshot_date")
+        if self.rows is not None:
+            rows = [r for r in self.rows if r.dataset == registry.dataset]
+            lines = lines.where(F.col("fetch_id").isin([r.fetch_id for r in rows]))
+            if dated:
+                return lines.where(F.col("snapshot_date").isin(sorted({r.snapshot_date for r in rows})))
+        return lines.join(mine, ["fetch_id", "snapshot_date"] if dated else ["fetch_id"])
+
+
+def kept_downloads(spark: SparkSession, tables_dir: str, scope: str, days: list | None = None) -> KeptDownloads | None:
     """Kept downloads for ``scope`` ('current' or 'daily'); None for 'all'."""
     if scope == "all":
         return None
-    return KeptDownloads(read_fetches(spark, tables_dir), daily=(scope == "daily"))
+    return KeptDownloads(read_fetches(spark, tables_dir), scope == "daily", days)
 
 
 def registry_lines(spark: SparkSession, tables_dir: str, registry: Registry, scope: str = "all",

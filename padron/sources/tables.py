@@ -84,12 +84,15 @@ def stage_frame(frame: DataFrame, contract: Contract, folder: str) -> DataFrame:
 
 def switch_table(spark: SparkSession, database: str, contract: Contract, staged_folder: str,
                  last_id: int | None = None) -> None:
-    """Point the table at the staged folder, then record the id high-water mark."""
+    """Record the id high-water mark, then point the table at the staged folder.
+
+    In this order a stop in between leaves a gap in the ids, never an id used twice.
+    """
     name = f"{_quote(database)}.{_quote(contract.table)}"
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{staged_folder}'")
-    spark.sql(f"REFRESH TABLE {name}")
     if last_id is not None:
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{LAST_ID_PROPERTY}' = '{int(last_id)}')")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{staged_folder}'")
+    spark.sql(f"REFRESH TABLE {name}")
 
 
 def refresh_table(spark: SparkSession, database: str, contract: Contract, frame: DataFrame,
