@@ -106,17 +106,20 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, steps: int =
     doc_starts = np.searchsorted(doc, np.arange(len(some)))
 
     code, _ = _characters([" ".join(vocabulary)])
-    parts = [(np.searchsorted(_word_starts(code), at, "right") - 1, bucket) for at, bucket in _ngrams(code)]
-    owner, bucket = (np.concatenate([p[i] for p in parts]).astype(np.int32) for i in (0, 1))
+    number = np.cumsum(np.isin(np.arange(len(code), dtype=np.int32), _word_starts(code)), dtype=np.int32) - 1
+    parts = [(number[at], bucket.astype(np.int32)) for at, bucket in _ngrams(code)]
+    owner, bucket = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    del parts, code, number
     order = np.argsort(bucket, kind="stable")  # by bucket, to add up gradients
     owner_of, bucket_starts = owner[order], np.flatnonzero(np.diff(bucket[order], prepend=-1))
     used = bucket[order][bucket_starts]
     row = np.empty(1 << BUCKET_BITS, np.int32)
     row[used] = np.arange(len(used))
+    del order
     order = np.argsort(owner, kind="stable")  # by word, to average
     bucket_of, word_starts = row[bucket[order]], np.flatnonzero(np.diff(owner[order], prepend=-1))
     grams = np.diff(np.append(word_starts, len(owner))).astype(np.float32)
-    del parts, owner, bucket, order
+    del owner, bucket, order
 
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (len(used), dimensions)).astype(np.float32)
@@ -146,7 +149,7 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, steps: int =
     return SubwordModel(weight, float(bias))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows: int = 4000) -> SubwordModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1200, clean_rows: int = 1800) -> SubwordModel:
     """Train on at most ``toxic_rows`` and ``clean_rows`` labelled documents, chosen by a hash of doc_id."""
     chosen = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for kind, rows in ((1, toxic_rows), (0, clean_rows))]
