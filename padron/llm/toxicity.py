@@ -149,13 +149,23 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, steps: int =
     return SubwordModel(weight, float(bias))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1200, clean_rows: int = 1800) -> SubwordModel:
-    """Train on at most ``toxic_rows`` and ``clean_rows`` labelled documents, chosen by a hash of doc_id."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 700, clean_rows: int = 1100) -> SubwordModel:
+    """Train on at most ``toxic_rows`` and ``clean_rows`` labelled documents, chosen by a hash of doc_id.
+
+    The sample is bounded, so training is one task; only the model comes back.
+    """
     chosen = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for kind, rows in ((1, toxic_rows), (0, clean_rows))]
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # a few thousand pairs of numbers at most
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").orderBy("doc_id", "toxic", "text").collect()
-    return train([r.text or "" for r in rows], np.array([r.toxic for r in rows]))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["doc_id"], r["toxic"], r["text"] or "") for batch in batches for r in batch.to_pylist())
+        model = train([r[2] for r in rows], np.array([r[1] for r in rows]))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weight.tobytes()]), pa.array([model.bias])],
+                                         ["weight", "bias"])
+    found = (docs.select("doc_id", "text").join(sample, "doc_id").repartition(1)
+             .mapInArrow(fit, "weight binary, bias double").first())
+    return SubwordModel(np.frombuffer(found.weight, np.float32), found.bias) if found else train([], np.array([]))
 
 
 def score_documents(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -95,3 +95,10 @@ def test_toxicity_finds_unseen_spellings(spark):
     assert [r.doc_id for r in tx.without_toxic(docs, model).orderBy("doc_id").collect()] == [2, 3, 4]
     nothing = tx.train(["a"], np.array([1]))
     assert {r.score for r in tx.score_documents(docs, nothing).collect()} == {0}
+
+
+def test_toxicity_without_labels(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (2, 7), (5, 1)], "doc_id long, toxic int")
+    for rows in (labels, labels.limit(0)):
+        assert [r.score for r in tx.score_documents(docs, tx.fit_toxicity(docs, rows)).collect()] == [0, 0]
