@@ -1,6 +1,6 @@
 """Documents that quote benchmark items, found by suffix arrays over the training texts.
 
-Texts are taken in shards of a few megabytes.  Each shard gets a suffix array: all positions of its words,
+Texts are taken in shards of about a megabyte.  Each shard gets a suffix array: all positions of its words,
 ordered by what follows (in the order of word fingerprints).  Every suffix of every benchmark item is then
 searched by bisection, all suffixes at once and one word deeper at a time.  This gives the longest verbatim
 match and all places of each window of ``window`` words; an item with fewer words is one window.

@@ -33,7 +33,7 @@ from padron.session import run_folder, written
 
 END = np.uint64(0x5DEECE66D)
 CONTEXT_SHARE = 0.001
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_500_000
 _PARTS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 

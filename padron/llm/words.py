@@ -3,7 +3,7 @@
 A text column is one buffer of bytes with offsets.  Every word's fingerprint is a polynomial
 over its bytes (each byte first replaced by a fixed random 64-bit number), read off running sums,
 so the cost is a few vector operations per byte.  Two different words share a fingerprint with a
-chance of about 2**-64.  Texts are taken in slices of a few megabytes, which bounds memory; a text
+chance of about 2**-64.  Texts are taken in slices of about a megabyte, which bounds memory; a text
 longer than a slice is a slice of its own.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32  # A-Z only: bytes of other letters stay as they are
