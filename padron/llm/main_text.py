@@ -209,9 +209,9 @@ def train(pages: list[tuple[list[list[int]], np.ndarray]], rounds: int = 12, rat
 
 def fit_main_text(pages: DataFrame, sample_pages: int = 300, sample_chars: int = 50_000) -> ChainField:
     """Train on at most ``sample_pages`` pages of at most ``sample_chars`` characters, chosen by a hash of page_id."""
-    rows = (pages.where(F.length("html") <= sample_chars).where(F.lower("html").rlike("<(article|main)[ >]"))
-            .select("page_id", F.xxhash64("page_id").alias("turn"), "html").orderBy("turn", "html").limit(sample_pages)
-            .collect())
+    chosen = (pages.where(F.length("html") <= sample_chars).where(F.lower("html").rlike("<(article|main)[ >]"))
+              .select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages))
+    rows = pages.join(F.broadcast(chosen), "page_id").select("page_id", "html").orderBy("page_id", "html").collect()
     labelled = []
     for row in rows:
         blocks = page_blocks(row.html)
