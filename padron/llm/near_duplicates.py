@@ -36,6 +36,25 @@ _SLAB = 4096
 
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Grouping = Callable[[DataFrame], DataFrame]
+
+
+def band_families(node_keys: DataFrame) -> DataFrame:
+    """(node, label) of texts that share bands, directly or through others: each text is in one family."""
+    return connected_components(node_keys, node_keys.select("node"))
+
+
+def single_bands(node_keys: DataFrame) -> DataFrame:
+    """(node, label) of texts that share one band; bands shared by the same texts count once.
+
+    For short texts, many of which agree in some band by chance and would chain up to one huge family.
+    """
+    node = F.xxhash64("node")
+    bands = (node_keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(node).alias("a"),
+                                          F.bit_xor(F.xxhash64(node)).alias("b"))
+             .groupBy("n", "a", "b").agg(F.min("key").alias("key")))
+    return written(node_keys.join(bands, "key").select("node", F.col("key").alias("label")),
+                   f"{run_folder(node_keys.sparkSession, 'bands')}/members")
 
 
 def five_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +129,11 @@ def compare_families(members: DataFrame, percent: int, shingler: Shingler = five
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingler: Shingler = five_words,
-                    n_bands: int = BANDS) -> DataFrame:
+                    n_bands: int = BANDS, grouping: Grouping = band_families) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Two documents are linked when their common shingles are at least ``percent`` % of all their shingles.
+    ``grouping`` says which texts with common bands are compared with each other.
     """
     spark = docs.sparkSession
     root = run_folder(spark, "near-duplicates")
@@ -124,7 +144,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingler: Shingler = fiv
     bands = first.select(F.col("first_id").alias("node"), F.explode("bands").alias("key"))
     shared = bands.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
     node_keys = written(bands.join(shared.select("key"), "key"), f"{root}/shared-bands")
-    families = connected_components(node_keys, node_keys.select("node"))
+    families = grouping(node_keys)
 
     sizes = families.groupBy("label").agg(F.count("*").alias("members"))
     tasks = max(1, families.count() // BLOCK)

@@ -15,14 +15,22 @@ import numpy as np
 from padron.llm.words import mix
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+_SLOTS = np.uint64((1 << 20) - 1)
 
 
 def distinct(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (row, value) pairs, ordered by row; ``row`` must not decrease."""
     keys = mix(value) + mix(row.astype(np.uint64) + np.uint64(1))
-    _, first = np.unique(keys, return_index=True)
-    first.sort()
-    return row[first], value[first]
+    ordered = np.sort(keys)
+    slot = (keys & _SLOTS).astype(np.int64)
+    marked = np.zeros(int(_SLOTS) + 1, dtype=bool)  # only pairs in the slot of a repeated key are looked at closely
+    marked[(ordered[1:][ordered[1:] == ordered[:-1]] & _SLOTS).astype(np.int64)] = True
+    maybe = np.flatnonzero(marked[slot])
+    _, first = np.unique(keys[maybe], return_index=True)
+    stays = np.ones(len(keys), dtype=bool)
+    stays[maybe] = False
+    stays[maybe[first]] = True
+    return row[stays], value[stays]
 
 
 def word_shingles(row: np.ndarray, word: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -102,3 +102,22 @@ def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([(1, None), (2, 7), (5, 1)], "doc_id long, toxic int")
     for rows in (labels, labels.limit(0)):
         assert [r.score for r in tx.score_documents(docs, tx.fit_toxicity(docs, rows)).collect()] == [0, 0]
+
+
+def test_similar_lines_match_brute_force(spark):
+    # Made-up lines: edited copies of a few, and lines of one pattern that agree in part only.
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    bases = ["".join(rng.choices(letters, k=120)) for _ in range(12)]
+    lines = [b[:i] + rng.choice(letters) + b[i + 1:] for b in bases for i in rng.sample(range(5, 115), 25)]
+    lines += [bases[0][:60] + "".join(rng.choices(letters, k=60)) for _ in range(300)]
+    sets = [{line[i:i + 5] for i in range(len(line) - 4)} for line in lines]
+    first = list(range(len(lines)))
+    links = [(a, b) for a in range(len(lines)) for b in range(a)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in range(10):
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in ld.duplicate_lines(docs).where("n_removed > 0").collect()}
+    assert removed == {i for i, f in enumerate(first) if f != i}
