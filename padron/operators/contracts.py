@@ -119,12 +119,21 @@ def contract_report(frame: DataFrame, contract: Contract) -> DataFrame:
             .select(F.lit(contract.table).alias("table_name"), "e.rule", "e.column_name", "e.violations"))
 
 
-def row_violations(frame: DataFrame, contract: Contract) -> DataFrame:
-    """Rows breaking at least one column check, with sorted distinct 'rule:column' reasons."""
+def with_reasons(frame: DataFrame, contract: Contract) -> DataFrame:
+    """All rows with ``reasons``: the sorted distinct 'rule:column' of the column checks each one breaks."""
     checks = check_columns(contract, frame.columns)
     reasons = F.array_compact(F.array(*[F.when(pred, F.lit(f"{rule}:{col}")) for rule, col, pred in checks]))
-    return (frame.select(F.col(contract.key), F.array_sort(F.array_distinct(reasons)).alias("reasons"))
-            .where(F.size("reasons") > 0))
+    return frame.withColumn("reasons", F.array_sort(F.array_distinct(reasons)))
+
+
+def row_violations(frame: DataFrame, contract: Contract) -> DataFrame:
+    """Whole rows breaking at least one column check, with their reasons."""
+    return with_reasons(frame, contract).where(F.size("reasons") > 0)
+
+
+def valid_rows(frame: DataFrame, contract: Contract) -> DataFrame:
+    """The rows that break no column check."""
+    return with_reasons(frame, contract).where(F.size("reasons") == 0).drop("reasons")
 
 
 def apply_defaults(frame: DataFrame, contract: Contract) -> DataFrame:

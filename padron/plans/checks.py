@@ -34,12 +34,15 @@ def load_contract_report(spark: SparkSession, tables_dir: str, load_time: str |
 
 
 def quarantine_invalid_venues(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Directory rows breaking a column check, with sorted 'rule:column' reasons, written apart."""
+    """Ids and sorted 'rule:column' reasons of directory rows breaking a column check.
+
+    The whole rows are written apart from the table, to ``out_dir``, since a refused load leaves no other copy.
+    """
     directory = build_venue_directory(spark, tables_dir, run_time())
     bad = row_violations(directory, CENTROS_CULTURA)
     folder = out_dir or run_folder(spark, "quarantine")
     bad.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).select(CENTROS_CULTURA.key, "reasons")
 
 
 def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

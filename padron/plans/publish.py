@@ -20,7 +20,9 @@ from padron.operators.contracts import (
     INFO_CINES_PROVINCIA,
     ContractViolation,
     contract_report,
+    valid_rows,
 )
+from padron.operators.ids import with_consecutive_ids
 from padron.plans.capacity import build_capacity
 from padron.plans.counts import build_registry_counts
 from padron.plans.directory import TABLE_COLUMNS, build_venue_directory
@@ -103,23 +105,36 @@ def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = No
     return spark.createDataFrame(results, "table_name string, rows_staged bigint, violations bigint, loaded boolean")
 
 
-def _try_refresh(spark: SparkSession, database: str, contract, frame: DataFrame) -> DataFrame:
+def valid_and_numbered(frame: DataFrame, contract, start: int) -> DataFrame:
+    """The frame's rows that break no column check, in the same order, numbered from ``start``."""
+    rows = valid_rows(frame, contract).withColumnRenamed(contract.key, "_order")
+    return with_consecutive_ids(rows, ["_order"], contract.key, start).drop("_order")
+
+
+def load_table(spark: SparkSession, database: str, contract, frame: DataFrame) -> DataFrame:
+    """Replace the table's rows with ``frame``, or, if that is refused, with its rows that break no rule.
+
+    ``frame`` is numbered from the id after the last one issued; a refused frame uses up none.
+    """
     try:
         return refresh_table(spark, database, contract, frame)
     except ContractViolation:
-        return spark.table(f"`{database}`.`{contract.table}`")
+        start = last_issued_id(spark, database, contract.table) + 1
+        return refresh_table(spark, database, contract, valid_and_numbered(frame, contract, start))
 
 
 def table_refresh(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
-    """Refresh centros_cultura with the directory frame; the table as read back.
+    """Refresh centros_cultura with the directory; the table as read back.
 
-    A frame with violations is refused and the table keeps its previous rows.
+    The whole directory is offered first.  With any violation it is refused, the table keeps its rows, and
+    the rows without violations are loaded instead.
     """
     if database is None:
         database, root = fresh_database(spark)
         declare_tables(spark, database, root)
-    frame = build_venue_directory(spark, tables_dir, run_time())
-    return _try_refresh(spark, database, CENTROS_CULTURA, frame).select(*TABLE_COLUMNS)
+    start = last_issued_id(spark, database, CENTROS_CULTURA.table) + 1
+    frame = build_venue_directory(spark, tables_dir, run_time(), start=start)
+    return load_table(spark, database, CENTROS_CULTURA, frame).select(*TABLE_COLUMNS)
 
 
 def reload_continues_ids(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
@@ -127,18 +142,15 @@ def reload_continues_ids(spark: SparkSession, tables_dir: str, database: str | N
     if database is None:
         database, root = fresh_database(spark)
         declare_tables(spark, database, root)
-    for _ in range(2):
-        start = last_issued_id(spark, database, CENTROS_CULTURA.table) + 1
-        frame = build_venue_directory(spark, tables_dir, run_time(), start=start)
-        table = _try_refresh(spark, database, CENTROS_CULTURA, frame)
-    return table.select(*TABLE_COLUMNS)
+    table_refresh(spark, tables_dir, database)
+    return table_refresh(spark, tables_dir, database)
 
 
 def views_over_counts(spark: SparkSession, tables_dir: str, view: str) -> DataFrame:
     """Build and load cantidades in a new namespace and read one of its views."""
     database, root = fresh_database(spark)
     declare_tables(spark, database, root)
-    _try_refresh(spark, database, CANTIDADES, build_registry_counts(spark, tables_dir, run_time()))
+    load_table(spark, database, CANTIDADES, build_registry_counts(spark, tables_dir, run_time()))
     return spark.table(f"`{database}`.`{view}`")
 
 
@@ -179,7 +191,7 @@ def jdbc_refresh(spark: SparkSession, tables_dir: str, url: str | None = None,
     """Write the directory to a schema-qualified JDBC table (emptied first); the rows read back.
 
     Without ``url`` an in-process embedded database is used, seen only by this
-    process.  A frame with violations is not written.
+    process.  A frame with violations is not written; its rows without violations are written instead.
     """
     url = url or f"jdbc:derby:memory:padron_{uuid.uuid4().hex[:10]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
@@ -188,8 +200,8 @@ def jdbc_refresh(spark: SparkSession, tables_dir: str, url: str | None = None,
     try:
         jdbc_sink.jdbc_refresh(frame, CENTROS_CULTURA, url, table, props)
     except ContractViolation:
-        pass
-    back = jdbc_sink.read_jdbc(spark, url, table, props)
+        jdbc_sink.jdbc_refresh(valid_and_numbered(frame, CENTROS_CULTURA, 1), CENTROS_CULTURA, url, table, props)
+    back = jdbc_sink.read_jdbc(spark, url, table, props, key=CENTROS_CULTURA.key)
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
                          for c in TABLE_COLUMNS]).withColumn("fecha_carga",
                                                              F.col("fecha_carga").cast("timestamp_ntz"))

@@ -64,6 +64,19 @@ def declare_tables(spark: SparkSession, database: str, root: str, contracts=CONT
             spark.sql(f"CREATE VIEW IF NOT EXISTS {db}.{_quote(name)} AS {sql.format(db=db)}")
 
 
+def reset_tables(spark: SparkSession, database: str, root: str, contracts=CONTRACTS) -> None:
+    """Drop the tables and their views and declare them anew, empty and with ids from 1; asked for by name only.
+
+    Nothing else in the database or outside it is touched, and the files of earlier loads stay.
+    """
+    db = _quote(database)
+    for name in VIEWS:
+        spark.sql(f"DROP VIEW IF EXISTS {db}.{_quote(name)}")
+    for c in contracts:
+        spark.sql(f"DROP TABLE IF EXISTS {db}.{_quote(c.table)}")
+    declare_tables(spark, database, root, contracts)
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(table)}").collect()
     return next(r.data_type for r in rows if r.col_name == "Location")

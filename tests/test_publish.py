@@ -121,3 +121,15 @@ def test_full_refresh_from_archive_matches_raw_builds(spark, dataset_dir):
     for name, row in report.items():
         assert row.rows_staged == sizes[name]
         assert row.violations == expected[name]
+
+
+def test_refused_directory_is_loaded_without_its_violations(spark, small_dir):
+    good = _clean_directory(spark, small_dir).orderBy("id_centro_cultural").drop("fecha_carga")
+    columns = [c for c in TABLE_COLUMNS if c not in ("id_centro_cultural", "fecha_carga")]
+    want = [tuple(r) for r in good.select(*columns).collect()]
+    for job, first in ((pb.table_refresh, 1), (pb.reload_continues_ids, len(want) + 1), (pb.jdbc_refresh, 1)):
+        rows = job(spark, small_dir).orderBy("id_centro_cultural").collect()
+        assert [r.id_centro_cultural for r in rows] == list(range(first, first + len(want)))
+        got = [tuple(r[c] for c in columns) for r in rows]
+        assert [[v and v.rstrip() if isinstance(v, str) else v for v in r] for r in got] == \
+            [[v and v.rstrip() if isinstance(v, str) else v for v in r] for r in want]
