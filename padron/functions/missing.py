@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Field values that mean "missing" in the registry CSV files (the empty field and the
 # usual NA spellings).  Matched exactly: case-sensitive and untrimmed.
-MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "#NA", "NULL", "null", "NaN", "nan", "-nan", "-NaN", "<NA>", "n/a",
-                  "1.#IND", "1.#QNAN")
+MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "NaN", "nan", "-nan", "-NaN", "<NA>",
+                  "n/a", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 
 _TOKEN_LIST = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
