@@ -1,5 +1,6 @@
 """The language model's counts against plain ones, its seatings against one-by-one seating, its gain held out."""
 
+import itertools
 import math
 import random
 import re
@@ -69,3 +70,11 @@ def test_probabilities_add_up_to_one():
     assert parent.sum() == pytest.approx(1)
     chance = totals.child(np.arange(2)[None, :], np.vstack((customers, [0, 0])), seats, parent[:, None])
     assert chance.sum(axis=0) == pytest.approx([1, 1])
+
+
+def test_rare_contexts_have_their_own_restaurant(spark):
+    # Made-up pairs of words: each of 2000 words is always followed by the same other word.
+    texts = [" ".join(f"k{j} v{j}" for j in range(i % 100, 2000, 100)) for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    row = lm.score_texts(docs, F.col("doc_id") >= 400).where("held_out").agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert row[0] / row[1] > -0.4
