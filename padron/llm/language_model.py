@@ -5,8 +5,8 @@ own.  The restaurants share a parent, in which each of their tables is a custome
 uniform over the vocabulary and one unknown word.
 
 How many tables a word has in each restaurant is sampled by Gibbs sweeps: all customers of a word in a restaurant are
-seated anew, given everything else.  Predictions are averaged over the sweeps after the
-first, each with the totals of its own seating, so that the probabilities after a context add up to 1.
+seated anew, given everything else.  Sweeps go on until the number of tables settles; predictions are averaged over
+the last ones, each with the totals of its own seating, so that the probabilities after a context add up to 1.
 
 Words are dealt over shards with all their contexts.  Words that make up ``COMMON_SHARE`` of all tokens or more are
 dealt by their context instead; there are few of them, so what they have in the parent goes to all tasks.  The totals
@@ -39,6 +39,7 @@ END = np.uint64(0x5DEECE66D)
 COMMON_SHARE = 0.001
 SHARD_TOKENS = 1_000_000
 HOME_WORDS = 250_000
+SETTLED = 0.005
 _LOW = 0xFFFFFFFF
 _PARTS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 #: Packed arrays on their way to a shard, a home or a group of documents.
@@ -403,7 +404,7 @@ class Model:
 
 
 def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
-    """Seats the training texts' words; None if there are no texts."""
+    """Seats the training texts' words until the number of tables settles; None if there are no texts."""
     counts = written(count_words(docs), f"{root}/words")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = counts.where(F.col("n") >= max(1, COMMON_SHARE * n_tokens)).collect()  # at most 1 / COMMON_SHARE rows
@@ -421,8 +422,8 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
     seated, parent_tables, (at_parent, alone, customers) = _add_up(opened, 3, size)
     totals = replace(totals, seated=seated, customers=customers, parent_tables=parent_tables + size,
                      common=at_parent - totals.discount * np.minimum(at_parent, 1))
-    rng, turn, last, state = np.random.default_rng(seed), 0, {}, None
-    while turn < samples + 1:
+    rng, turn, settled, last, state = np.random.default_rng(seed), 0, None, {}, None
+    while settled is None or turn < settled + samples - 1:
         turn += 1
         shard_mail = pairs.unionByName(answer(home, mail))
         found = written(sweep(shard_mail if state is None else shard_mail.unionByName(state), totals, homes, turn, seed),
@@ -430,9 +431,12 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
         state, mail = (found.where(F.col("kind") == k) for k in ("state", "tables"))
         seated, parent_tables, (at_parent, tables) = _add_up(found, 2, size)
         common = seat(at_parent.astype(np.int64), np.full(size, totals.new_parent_table()), totals.discount, rng)
-        totals = replace(totals, seated=seated, tables=alone + tables, parent_tables=parent_tables + common.sum(),
-                         common=at_parent - totals.discount * common)
+        before, totals = totals, replace(totals, seated=seated, tables=alone + tables, parent_tables=parent_tables + common.sum(),
+                                         common=at_parent - totals.discount * common)
         last[turn] = totals, found
+        if settled is None and all(abs(a - b) <= max(SETTLED * b, 2 * b ** 0.5) for a, b in (
+                (totals.seated, before.seated), (totals.parent_tables, before.parent_tables))):
+            settled = turn
     last = dict(sorted(last.items())[-samples:])
     chance = np.zeros((size, size))
     for totals, found in last.values():

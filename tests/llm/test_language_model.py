@@ -72,6 +72,22 @@ def test_probabilities_add_up_to_one():
     assert chance.sum(axis=0) == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("common", [0, 0.2, 2])
+def test_probabilities_of_all_texts_add_up_to_one(spark, monkeypatch, common):
+    # Made-up short texts of two words; all texts of up to 7 of these and an unknown word are scored.
+    monkeypatch.setattr(lm, "COMMON_SHARE", common)
+    monkeypatch.setattr(lm, "SHARD_TOKENS", 300)
+    monkeypatch.setattr(lm, "HOME_WORDS", 1)
+    train = ["a"] * 300 + ["b"] * 200 + ["a b"] * 60 + ["b b"] * 20
+    texts = [" ".join(t) for n in range(8) for t in itertools.product("abx", repeat=n)]
+    docs = spark.createDataFrame(list(enumerate(train + texts)), "doc_id long, text string")
+    chance = np.zeros(8)
+    for r in lm.score_texts(docs, F.col("doc_id") >= len(train)).where("held_out").collect():
+        chance[r.n_tokens - 1] += 10 ** r.score
+    ratio = chance[-1] / chance[-2]  # by which longer texts go on getting rarer
+    assert chance.sum() + chance[-1] * ratio / (1 - ratio) == pytest.approx(1, abs=1e-4)
+
+
 def test_rare_contexts_have_their_own_restaurant(spark):
     # Made-up pairs of words: each of 2000 words is always followed by the same other word.
     texts = [" ".join(f"k{j} v{j}" for j in range(i % 100, 2000, 100)) for i in range(500)]
