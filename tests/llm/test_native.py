@@ -78,6 +78,18 @@ def test_mixing(spark):
     assert [r.taken for r in mix_sources(docs.where("text is null")).collect()] == [0]
 
 
+def test_small_sources_get_their_target_over_many_shards(spark):
+    # Made-up documents: five sources of 2,560 words beside a large one, dealt over some hundred shards.
+    rows = [(i, "w " * 256, f"s{i % 5}", "?", "?") for i in range(50)] + [
+        (i, "w " * 2560, "z", "?", "?") for i in range(100, 400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    mixed = mix_sources(docs, weights=(1, 1.5, 2, 3, 900, 600), block_words=128, shard_blocks=64)
+    for r in mixed.groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.count("*").alias("n")).collect():
+        sources = max(1, r.n // 10) if r.source_size == 2560 else 1
+        assert abs(r.taken - sources * r.target) <= 128 * sources
+    assert mixed.where("taken > 2 * size").isEmpty()
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme.com/en/", "http://com", "http://com/", "HTTP://WWW.Example.COM/en/x?y#z",
             "https://example.com/en/", "https://m.example.com/en/1", "https://badexample.com/en/1", "https://x.net/es",
