@@ -66,6 +66,14 @@ PAGE = ("<html><head><title>t</title></head><body><nav><a href='/'>Home {0}</a><
         "<div class='comment'>First {0}!</div></article><footer>&copy; {0}</footer></body>")
 
 
+def test_lines_just_alike_enough_are_found(spark):
+    # Made-up lines of 13 letters, each followed by itself with another last letter: 8 of 10 shingles are shared.
+    draw = np.random.default_rng(5)
+    lines = ["".join(chr(97 + c) for c in draw.integers(0, 25, 13)) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, f"{x}\n{x[:-1]}z") for i, x in enumerate(lines)], "doc_id long, text string")
+    assert ld.duplicate_lines(docs).where("n_removed <> 1").count() == 0
+
+
 def test_main_text(spark):
     # Made-up pages of one template; the last rows are odd.
     odd = [(900, None), (901, ""), (902, "<p"), (903, "<div>" * 5000 + "deep"), (904, "<script>var x='<p>'")]
