@@ -164,9 +164,12 @@ def near_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
             value = batch.column("fingerprint").to_numpy()
             row, key = shared_keys(value)
             yield pa.RecordBatch.from_arrays([pa.array(value[row]), pa.array(key)], ["fingerprint", "group"])
-    keys = prints.select("fingerprint").mapInArrow(expand, "fingerprint long, group long")
+    # A fingerprint becomes about a hundred keys, so a task takes few of them; how many keys are shared isn't known
+    # beforehand, so they are joined by a shuffle at every size.
+    spread = prints.select("fingerprint").repartition(1 + prints.count() // BLOCK, "fingerprint")
+    keys = spread.mapInArrow(expand, "fingerprint long, group long")
     sizes = written(keys.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), f"{root}/sizes")
-    members = written(keys.join(sizes, "group"), f"{root}/members")
+    members = written(keys.hint("merge").join(sizes, "group"), f"{root}/members")
 
     tasks = max(1, members.count() // BLOCK)
     blocks = F.expr(f"(members + {BLOCK - 1}) div {BLOCK}")
