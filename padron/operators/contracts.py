@@ -145,26 +145,30 @@ def apply_defaults(frame: DataFrame, contract: Contract) -> DataFrame:
 
 
 def conform_to_table(frame: DataFrame, contract: Contract) -> DataFrame:
-    """Table columns in declared order and types, matched by name; trailing spaces beyond a limit cut."""
+    """Table columns in declared order and types, matched by name; text that only spaces make too long is cut."""
     frame = apply_defaults(frame, contract)
     cols = []
     for c, t in contract.types.items():
         col = F.col(c) if c in frame.columns else F.lit(None)
         if c in contract.max_length:
             n = contract.max_length[c]
-            col = F.when(F.length(col) > n, F.rtrim(col)).otherwise(col)
+            col = F.when(trimmed_length(col) <= n, F.substring(col, 1, n)).otherwise(col)
         cols.append(col.cast(t).alias(c))
     return frame.select(*cols)
 
 
+def fits_table(frame: DataFrame, contract: Contract) -> bool:
+    """Whether the frame has every column of the table in its type, so that its files can serve as the table's."""
+    return dict(frame.dtypes).items() >= {c: t.lower() for c, t in contract.types.items()}.items()
+
+
 class ContractViolation(RuntimeError):
     """Raised when a frame breaks its table contract; the table is left untouched."""
 
 
-def assert_clean(report: DataFrame) -> None:
+def assert_clean(report: DataFrame | list) -> None:
     """Raise ``ContractViolation`` listing the failing checks, if any."""
-    bad = report.where(F.col("violations") > 0).collect()
+    bad = [r for r in (report if isinstance(report, list) else report.collect()) if r.violations > 0]
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}={r.violations}" for r in bad)
         raise ContractViolation(f"load refused: {detail}")
-

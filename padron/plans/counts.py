@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from padron.operators.ids import with_consecutive_ids
 from padron.plans.directory import directory_rows
 from padron.registries import REGISTRIES
-from padron.sources.lines import kept_downloads, registry_lines, union_all
+from padron.sources.lines import KeptDownloads, kept_downloads, registry_lines, union_all
 
 COUNTS_COLUMNS = ("id_cantidad", "categoria", "cantidad_registros_categoria", "provincia",
                   "cantidad_registros_prov_categ", "fuente", "cantidad_registros_fuente", "fecha_carga")
@@ -39,9 +39,10 @@ def province_category_counts(directory: DataFrame, by: tuple = ()) -> DataFrame:
     return count_by(directory, [*by, "provincia", "categoria"], "cantidad_registros_prov_categ")
 
 
-def raw_sources(spark: SparkSession, tables_dir: str, scope: str = "current") -> DataFrame:
+def raw_sources(spark: SparkSession, tables_dir: str, scope: str = "current",
+                kept: KeptDownloads | None = None) -> DataFrame:
     """``fuente`` of every raw line of the three registries, before any cleaning."""
-    fetches = kept_downloads(spark, tables_dir, scope)
+    fetches = kept or kept_downloads(spark, tables_dir, scope)
     extra = ["snapshot_date"] if scope == "daily" else []
     return union_all([registry_lines(spark, tables_dir, reg, scope, fetches, ["fuente"]).select(*extra, "fuente")
                       for reg in REGISTRIES])
@@ -82,22 +83,22 @@ def category_province_totals(directory: DataFrame, by: tuple = ()) -> DataFrame:
 
 
 def counts_rows(spark: SparkSession, tables_dir: str, scope: str = "current",
-                directory: DataFrame | None = None) -> DataFrame:
+                directory: DataFrame | None = None, kept: KeptDownloads | None = None) -> DataFrame:
     """The counts product without ids (per ``snapshot_date`` when ``scope='daily'``).
 
     ``directory`` may be an already built (e.g. staged) directory of the same
     scope, so that its lines are not read and cleaned a second time.
     """
     by = ("snapshot_date",) if scope == "daily" else ()
-    directory = directory if directory is not None else directory_rows(spark, tables_dir, scope)
+    directory = directory if directory is not None else directory_rows(spark, tables_dir, scope, kept=kept)
     joined = category_province_totals(directory, by)
-    return counts_product(joined, source_counts_of(raw_sources(spark, tables_dir, scope), by), by)
+    return counts_product(joined, source_counts_of(raw_sources(spark, tables_dir, scope, kept), by), by)
 
 
 def build_registry_counts(spark: SparkSession, tables_dir: str, load_time: str, start: int = 1,
-                          directory: DataFrame | None = None) -> DataFrame:
+                          directory: DataFrame | None = None, kept: KeptDownloads | None = None) -> DataFrame:
     """The cantidades frame, ids in order: category total desc, categoria, provincia, provider count desc, fuente."""
-    rows = counts_rows(spark, tables_dir, "current", directory)
+    rows = counts_rows(spark, tables_dir, "current", directory, kept)
     order = [F.col("cantidad_registros_categoria").desc(), F.col("categoria"), F.col("provincia"),
              F.col("cantidad_registros_fuente").desc(), F.col("fuente")]
     return (with_consecutive_ids(rows, order, "id_cantidad", start)

@@ -17,7 +17,7 @@ from padron.operators.cleaning import DIRECTORY_COLUMNS, clean_venues
 from padron.operators.conform import conform_registry
 from padron.operators.ids import with_consecutive_ids
 from padron.registries import CONFORMED_COLUMNS, HEADER_RENAMES, REGISTRIES
-from padron.sources.lines import kept_downloads, labelled, registry_lines, union_all
+from padron.sources.lines import KeptDownloads, kept_downloads, labelled, registry_lines, union_all
 
 # Source text columns whose failed integer conversion the table contract reports.
 INTEGER_SOURCES = {"cod_localidad": "cod_loc", "id_provincia": "idprovincia", "id_departamento": "iddepartamento"}
@@ -30,12 +30,14 @@ CONFORM_SOURCES = CONFORMED_COLUMNS + tuple(old for old, _ in HEADER_RENAMES)
 
 
 def conformed_lines(spark: SparkSession, tables_dir: str, scope: str = "current",
-                    registries: tuple = REGISTRIES, extra: tuple = (), days: list | None = None) -> DataFrame:
+                    registries: tuple = REGISTRIES, extra: tuple = (), days: list | None = None,
+                    kept: KeptDownloads | None = None) -> DataFrame:
     """Conformed 13-column lines of every registry with dataset, order, line_id (and snapshot_date).
 
-    ``extra`` raw columns (e.g. ``fuente``) are carried along unchanged.
+    ``extra`` raw columns (e.g. ``fuente``) are carried along unchanged.  ``kept`` names other
+    downloads of the same scope to read.
     """
-    fetches = kept_downloads(spark, tables_dir, scope, days)
+    fetches = kept or kept_downloads(spark, tables_dir, scope, days)
     frames = []
     for reg in registries:
         lines = labelled(registry_lines(spark, tables_dir, reg, scope, fetches, CONFORM_SOURCES + tuple(extra)),
@@ -47,13 +49,14 @@ def conformed_lines(spark: SparkSession, tables_dir: str, scope: str = "current"
 
 
 def directory_rows(spark: SparkSession, tables_dir: str, scope: str = "current", flags: bool = False,
-                   registries: tuple = REGISTRIES, days: list | None = None) -> DataFrame:
+                   registries: tuple = REGISTRIES, days: list | None = None,
+                   kept: KeptDownloads | None = None) -> DataFrame:
     """Cleaned directory rows (no id yet) with dataset, registry_order, line_id.
 
     With ``flags`` the rows also carry ``_bad_<column>`` for code values that did
     not become an integer, which the table contract reports.
     """
-    conformed = conformed_lines(spark, tables_dir, scope, registries, days=days)
+    conformed = conformed_lines(spark, tables_dir, scope, registries, days=days, kept=kept)
     keep = ["dataset", "registry_order", "line_id"] + (["snapshot_date"] if scope == "daily" else [])
     if flags:
         keep += [integer_fails(src).alias(f"_bad_{dst}") for dst, src in INTEGER_SOURCES.items()]
@@ -66,9 +69,9 @@ def with_directory_ids(rows: DataFrame, start: int = 1) -> DataFrame:
 
 
 def build_venue_directory(spark: SparkSession, tables_dir: str, load_time: str, start: int = 1,
-                          flags: bool = True) -> DataFrame:
+                          flags: bool = True, kept: KeptDownloads | None = None) -> DataFrame:
     """The centros_cultura frame: id, 12 directory columns, fecha_carga (+ contract flags)."""
-    rows = with_directory_ids(directory_rows(spark, tables_dir, "current", flags=flags), start)
+    rows = with_directory_ids(directory_rows(spark, tables_dir, "current", flags=flags, kept=kept), start)
     extra = [c for c in rows.columns if c.startswith("_bad_")] + ["dataset", "line_id"]
     return rows.select("id_centro_cultural", *DIRECTORY_COLUMNS,
                        F.lit(load_time).cast("timestamp_ntz").alias("fecha_carga"), *extra)

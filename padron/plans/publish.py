@@ -19,7 +19,7 @@ from padron.operators.contracts import (
     CENTROS_CULTURA,
     INFO_CINES_PROVINCIA,
     ContractViolation,
-    contract_report,
+    row_violations,
     valid_rows,
 )
 from padron.operators.ids import with_consecutive_ids
@@ -27,7 +27,7 @@ from padron.plans.capacity import build_capacity
 from padron.plans.counts import build_registry_counts
 from padron.plans.directory import TABLE_COLUMNS, build_venue_directory
 from padron.registries import CINEMAS
-from padron.session import run_folder, shared_dir, written
+from padron.session import run_folder, shared_dir
 from padron.sources import jdbc as jdbc_sink
 from padron.sources.csvfiles import read_registry_csv, write_registry_csv
 from padron.sources.landing import land_snapshots
@@ -36,9 +36,10 @@ from padron.sources.tables import (
     declare_tables,
     last_issued_id,
     refresh_table,
+    replace_plain_table,
     run_time,
-    switch_table,
-    table_location,
+    stage_beside,
+    switch_to,
 )
 
 BUILDERS = ((CENTROS_CULTURA, build_venue_directory), (CANTIDADES, build_registry_counts),
@@ -50,20 +51,6 @@ def fresh_database(spark: SparkSession, prefix: str = "tablas_cultura") -> tuple
     return f"{prefix}_{uuid.uuid4().hex[:10]}", run_folder(spark, "catalog")
 
 
-def _stage(spark: SparkSession, database: str, contract, frame: DataFrame) -> tuple[str, DataFrame]:
-    """Write the frame to a new folder beside the live table; the folder and the staged rows."""
-    folder = f"{table_location(spark, database, contract.table).rsplit('/', 1)[0]}/load-{uuid.uuid4().hex}"
-    return folder, written(frame, folder)
-
-
-def _staged_summary(staged: DataFrame, contract) -> tuple[int, int, int | None]:
-    """Rows, violations and largest id of a staged table, in one job."""
-    report = contract_report(staged, contract).agg(F.sum("violations").alias("v"))
-    sizes = staged.agg(F.count(F.lit(1)).alias("n"), F.max(contract.key).alias("last"))
-    row = report.crossJoin(sizes).first()
-    return int(row.n), int(row.v or 0), row.last
-
-
 def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = None, root: str | None = None,
                  load_time: str | None = None) -> DataFrame:
     """Land, build, check all three tables, then switch each clean one.
@@ -84,25 +71,18 @@ def full_refresh(spark: SparkSession, tables_dir: str, database: str | None = No
     declare_tables(spark, database, root)
     tables_dir = landing  # build from the dated archive: only the current days' folders are read
 
-    def start(contract):
-        return last_issued_id(spark, database, contract.table) + 1
-
-    staged = []
-    folder, directory = _stage(spark, database, CENTROS_CULTURA,
-                               build_venue_directory(spark, tables_dir, lt, start=start(CENTROS_CULTURA)))
-    staged.append((CENTROS_CULTURA, folder, directory))
-    staged.append((CANTIDADES, *_stage(spark, database, CANTIDADES, build_registry_counts(
-        spark, tables_dir, lt, start=start(CANTIDADES), directory=directory))))
-    staged.append((INFO_CINES_PROVINCIA, *_stage(spark, database, INFO_CINES_PROVINCIA, build_capacity(
-        spark, tables_dir, lt, start=start(INFO_CINES_PROVINCIA)))))
-    checked = [(c, folder, *_staged_summary(rows, c)) for c, folder, rows in staged]
-    results = []
-    for contract, folder, n, violations, last in checked:
-        loaded = violations == 0
-        if loaded:
-            switch_table(spark, database, contract, folder, last)
-        results.append((contract.table, n, violations, loaded))
-    return spark.createDataFrame(results, "table_name string, rows_staged bigint, violations bigint, loaded boolean")
+    def staged(contract, build, **options):
+        start = last_issued_id(spark, database, contract.table) + 1
+        return stage_beside(spark, database, contract, build(spark, tables_dir, lt, start=start, **options))
+
+    directory = staged(CENTROS_CULTURA, build_venue_directory)
+    loads = [directory, staged(CANTIDADES, build_registry_counts, directory=directory.built),
+             staged(INFO_CINES_PROVINCIA, build_capacity)]
+    for load in loads:
+        if not load.violations:
+            switch_to(spark, database, load)
+    return spark.createDataFrame([(x.contract.table, x.rows, x.violations, not x.violations) for x in loads],
+                                 "table_name string, rows_staged bigint, violations bigint, loaded boolean")
 
 
 def valid_and_numbered(frame: DataFrame, contract, start: int) -> DataFrame:
@@ -111,16 +91,20 @@ def valid_and_numbered(frame: DataFrame, contract, start: int) -> DataFrame:
     return with_consecutive_ids(rows, ["_order"], contract.key, start).drop("_order")
 
 
-def load_table(spark: SparkSession, database: str, contract, frame: DataFrame) -> DataFrame:
+def load_table(spark: SparkSession, database: str, contract, frame: DataFrame, aside: str | None = None) -> DataFrame:
     """Replace the table's rows with ``frame``, or, if that is refused, with its rows that break no rule.
 
-    ``frame`` is numbered from the id after the last one issued; a refused frame uses up none.
+    ``frame`` is numbered from the id after the last one issued; a refused frame uses up none.  Rows that break a rule
+    are written whole, with their reasons, to the folder ``aside``, if given.
     """
+    staged = stage_beside(spark, database, contract, frame)
+    if aside:
+        row_violations(staged.built, contract).write.parquet(aside)
     try:
-        return refresh_table(spark, database, contract, frame)
+        return switch_to(spark, database, staged)
     except ContractViolation:
         start = last_issued_id(spark, database, contract.table) + 1
-        return refresh_table(spark, database, contract, valid_and_numbered(frame, contract, start))
+        return refresh_table(spark, database, contract, valid_and_numbered(staged.built, contract, start))
 
 
 def table_refresh(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
@@ -182,8 +166,7 @@ def csv_table_refresh(spark: SparkSession, tables_dir: str, database: str | None
     raw = read_registry_csv(spark, csv_folder)
     raw = raw.withColumn("line_id", raw["line_id"].cast("bigint"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{run_folder(spark, database)}'")
-    raw.write.mode("overwrite").saveAsTable(f"`{database}`.`salas_de_cine`")
-    return spark.table(f"`{database}`.`salas_de_cine`")
+    return replace_plain_table(spark, database, "salas_de_cine", raw)
 
 
 def jdbc_refresh(spark: SparkSession, tables_dir: str, url: str | None = None,
@@ -211,19 +194,18 @@ def publish(spark: SparkSession, tables_dir: str, contract, build, database: str
             load_time: str | None = None) -> DataFrame:
     """Build one table, stage it, check it and switch it when clean; the staged rows.
 
-    The staged copy is returned whether or not the load went through, so callers
-    can see what was built; the live table changes only when the checks pass.
+    The rows are returned as built, whether or not the load went through; the live
+    table changes only when the checks pass.
     """
     root = shared_dir(spark)
     if database is None:
         database, root = fresh_database(spark)
     declare_tables(spark, database, root)
     start = last_issued_id(spark, database, contract.table) + 1
-    folder, staged = _stage(spark, database, contract, build(spark, tables_dir, load_time or run_time(), start=start))
-    _, violations, last = _staged_summary(staged, contract)
-    if violations == 0:
-        switch_table(spark, database, contract, folder, last)
-    return staged.select(*contract.types.keys())
+    staged = stage_beside(spark, database, contract, build(spark, tables_dir, load_time or run_time(), start=start))
+    if not staged.violations:
+        switch_to(spark, database, staged)
+    return staged.built.select(*contract.types.keys())
 
 
 def venue_directory(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:

@@ -51,19 +51,35 @@ _run_folders: set[str] = set()
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder, unique to this run."""
-    folder = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return new_folder(shared_dir(spark), name)
+
+
+def new_folder(parent: str, name: str) -> str:
+    """A new folder's path below ``parent``, unique to this run and remembered as its own."""
+    folder = f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     _run_folders.add(folder)
     return folder
 
 
+def made_here(path: str) -> bool:
+    """Whether ``path`` is, or lies below, a folder that this run made."""
+    return any(path == f or path.startswith(f"{f}/") for f in _run_folders)
+
+
 def drop_written(spark: SparkSession, path: str) -> None:
     """Delete an intermediate table that this run wrote below one of its own run folders."""
-    if not any(path == f or path.startswith(f"{f}/") for f in _run_folders):
+    if not made_here(path):
         raise ValueError(f"{path} was not made by this run")
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def written(df: DataFrame, path: str) -> DataFrame:
     """``df`` stored once as Parquet and read back, so that later steps neither recompute nor lose it."""
     df.write.parquet(path)

@@ -92,21 +92,26 @@ def kept_fetches(fetches: DataFrame, daily: bool = False) -> DataFrame:
 class KeptDownloads:
     """The kept downloads of one scope, looked up once and shared by every registry of a job.
 
-    ``days`` chooses among daily downloads before any line is read.
+    ``days`` and ``fetch_ids`` choose among daily downloads before any line is read; ``until`` leaves
+    out whatever was downloaded after that day.
     """
 
-    def __init__(self, fetches: DataFrame, daily: bool = False, days: list | None = None):
-        self.frame = kept_fetches(fetches, daily)
+    def __init__(self, fetches: DataFrame, daily: bool = False, days: list | None = None,
+                 fetch_ids: list | None = None, until=None):
+        self.frame = kept_fetches(fetches if until is None else fetches.where(F.to_date("fetched_at") <= until), daily)
         if days is not None:
             self.frame = self.frame.where(F.col("snapshot_date").isin(days))
-        self.rows = None if daily and days is None else self.frame.collect()
+        if fetch_ids is not None:
+            self.frame = self.frame.where(F.col("fetch_id").isin(fetch_ids))
+        self.rows = None if daily and days is None and fetch_ids is None else self.frame.collect()
 
     def restrict(self, lines: DataFrame, registry: Registry) -> DataFrame:
         """Lines of the registry's kept downloads, with the download's ``snapshot_date``.
 
         Lines read from the dated archive already carry ``snapshot_date`` as a
         partition column; the kept days are then also filtered on it, so only
-        their folders are listed and read.
+        their folders are listed and read.  A single kept download gives its date as a
+        constant, without a join.
         """
         dated = "snapshot_date" in lines.columns
         mine = self.frame.where(F.col("dataset") == registry.dataset).select("fetch_id", "snapshot_date")
@@ -115,6 +120,8 @@ class KeptDownloads:
             lines = lines.where(F.col("fetch_id").isin([r.fetch_id for r in rows]))
             if dated:
                 return lines.where(F.col("snapshot_date").isin(sorted({r.snapshot_date for r in rows})))
+            if len(rows) <= 1:
+                return lines.withColumn("snapshot_date", F.lit(rows[0].snapshot_date if rows else None).cast("date"))
         return lines.join(mine, ["fetch_id", "snapshot_date"] if dated else ["fetch_id"])
 
 

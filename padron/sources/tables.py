@@ -1,8 +1,9 @@
 """Catalog tables with a safe full refresh.
 
-A refresh never empties a live table: the new rows are checked against the
-table's contract, written to a fresh folder beside the table, and only then is
-the table switched to that folder with ``ALTER TABLE ... SET LOCATION``.  Views
+A refresh never empties a live table.  Every load takes the same path: the new
+rows are written once to a fresh folder beside the table, checked there against
+the table's contract, cut where only spaces make a text too long, and only then is
+the table switched to them with ``ALTER TABLE ... SET LOCATION``.  Views
 defined on the table read the new rows at once; a refused or failed load leaves
 the old folder, and so the old rows, in place.  The identity high-water mark is
 kept as a table property so that a reload continues the id sequence.
@@ -11,21 +12,22 @@ kept as a table property so that a reload continues the id sequence.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators.contracts import (
-    CANTIDADES,
-    CENTROS_CULTURA,
     CONTRACTS,
-    INFO_CINES_PROVINCIA,
     Contract,
+    apply_defaults,
     assert_clean,
-    contract_report,
     conform_to_table,
+    contract_report,
+    fits_table,
 )
+from padron.session import new_folder, written
 
 LAST_ID_PROPERTY = "padron.identity.last"
 
@@ -82,6 +84,12 @@ def table_location(spark: SparkSession, database: str, table: str) -> str:
     return next(r.data_type for r in rows if r.col_name == "Location")
 
 
+def loads_folder(spark: SparkSession, database: str, table: str) -> str:
+    """The folder of the database's own that holds a table's loads."""
+    home = spark.sql(f"DESCRIBE DATABASE {_quote(database)}").where("info_name = 'Location'").first().info_value
+    return _join(home, table)
+
+
 def last_issued_id(spark: SparkSession, database: str, table: str) -> int:
     """The last surrogate id ever issued for the table (0 before its first load)."""
     props = {r.key: r.value for r in spark.sql(
@@ -89,10 +97,42 @@ def last_issued_id(spark: SparkSession, database: str, table: str) -> int:
     return int(props.get(LAST_ID_PROPERTY, "0"))
 
 
-def stage_frame(frame: DataFrame, contract: Contract, folder: str) -> DataFrame:
-    """Write the frame, conformed to the table's columns, to ``folder``; read it back."""
-    conform_to_table(frame, contract).write.mode("errorifexists").parquet(folder)
-    return frame.sparkSession.read.parquet(folder)
+@dataclass(frozen=True)
+class Staged:
+    """Rows written apart from their table and what its checks say about them."""
+
+    contract: Contract
+    folder: str         # files that the table can be switched to
+    built: DataFrame    # the rows as they were built, with every column of the frame
+    report: list        # one row for each check, with its violations
+    rows: int
+    last_id: int | None
+
+    @property
+    def violations(self) -> int:
+        return sum(r.violations for r in self.report)
+
+
+def stage(frame: DataFrame, contract: Contract, folder: str) -> Staged:
+    """Write the frame below ``folder`` and check it there, in one job.
+
+    If any text has to be cut, or the frame's columns are not the table's, the table gets a copy of its own.
+    """
+    built = written(apply_defaults(frame, contract), f"{folder}/built")
+    too_long = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in contract.max_length.items() if c in built.columns]
+    sizes = built.agg(F.count(F.lit(1)).alias("rows"), F.max(contract.key).alias("last_id"),
+                      F.count_if(reduce(Column.__or__, too_long, F.lit(False))).alias("too_long"))
+    report = contract_report(built, contract).crossJoin(sizes).collect()
+    files = f"{folder}/built"
+    if fits_table(built, contract) and not report[0].too_long:
+        return Staged(contract, files, built, report, report[0].rows, report[0].last_id)
+    conform_to_table(built, contract).write.parquet(f"{folder}/table")
+    return Staged(contract, f"{folder}/table", built, report, report[0].rows, report[0].last_id)
+
+
+def stage_beside(spark: SparkSession, database: str, contract: Contract, frame: DataFrame) -> Staged:
+    """Stage the frame in a new folder beside the live table's."""
+    return stage(frame, contract, new_folder(loads_folder(spark, database, contract.table), "load"))
 
 
 def switch_table(spark: SparkSession, database: str, contract: Contract, staged_folder: str,
@@ -108,21 +148,30 @@ def switch_table(spark: SparkSession, database: str, contract: Contract, staged_
     spark.sql(f"REFRESH TABLE {name}")
 
 
-def refresh_table(spark: SparkSession, database: str, contract: Contract, frame: DataFrame,
-                  report: DataFrame | None = None) -> DataFrame:
-    """Replace every row of the table with ``frame`` (columns matched by name).
+def switch_to(spark: SparkSession, database: str, staged: Staged) -> DataFrame:
+    """Make staged rows the table's if they break no rule, else raise ``ContractViolation``; the table as read back."""
+    assert_clean(staged.report)
+    switch_table(spark, database, staged.contract, staged.folder, staged.last_id)
+    return spark.table(f"{_quote(database)}.{_quote(staged.contract.table)}")
 
-    The frame is checked first; on any violation ``ContractViolation`` is raised
-    and the table keeps its rows.  Returns the table as read back.
-    """
-    report = report if report is not None else contract_report(frame, contract)
-    assert_clean(report)
-    folder = _join(table_location(spark, database, contract.table).rsplit("/", 1)[0], f"load-{uuid.uuid4().hex}")
-    staged = stage_frame(frame, contract, folder)
-    last = staged.agg(F.max(contract.key)).first()[0]
-    switch_table(spark, database, contract, folder, last if last is not None else None)
-    return spark.table(f"{_quote(database)}.{_quote(contract.table)}")
 
+def refresh_table(spark: SparkSession, database: str, contract: Contract, frame: DataFrame) -> DataFrame:
+    """Replace every row of the table with ``frame`` (columns matched by name).
 
-__all__ = ["CANTIDADES", "CENTROS_CULTURA", "INFO_CINES_PROVINCIA", "VIEWS", "declare_tables", "last_issued_id",
-           "refresh_table", "run_time", "stage_frame", "switch_table", "table_location"]
+    On any violation ``ContractViolation`` is raised and the table keeps its rows.  Returns the table as read back.
+    """
+    return switch_to(spark, database, stage_beside(spark, database, contract, frame))
+
+
+def replace_plain_table(spark: SparkSession, database: str, table: str, frame: DataFrame) -> DataFrame:
+    """Replace every row of a table without a contract, which takes the frame's columns; declared if absent."""
+    name, folder = f"{_quote(database)}.{_quote(table)}", new_folder(loads_folder(spark, database, table), "load")
+    columns = ", ".join(f"{_quote(c)} {t}" for c, t in frame.dtypes)
+    frame.write.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == frame.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{folder}'")
+    return spark.table(name)

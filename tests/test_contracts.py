@@ -47,7 +47,7 @@ def test_clean_frame_reports_zeros(spark):
 def test_trailing_spaces_are_cut_on_conform(spark):
     df = spark.createDataFrame([(1, "abc", "xy   ")], "id long, name string, code string")
     row = conform_to_table(df, RULES).first()
-    assert row.code == "xy"                          # over the limit only by spaces: cut
+    assert row.code == "xy "                         # over the limit only by spaces: cut
     df2 = spark.createDataFrame([(1, "abc", "xy ")], "id long, name string, code string")
     assert conform_to_table(df2, RULES).first().code == "xy "   # within the limit: kept
 

@@ -133,3 +133,38 @@ def test_refused_directory_is_loaded_without_its_violations(spark, small_dir):
         got = [tuple(r[c] for c in columns) for r in rows]
         assert [[v and v.rstrip() if isinstance(v, str) else v for v in r] for r in got] == \
             [[v and v.rstrip() if isinstance(v, str) else v for v in r] for r in want]
+
+
+def test_every_load_cuts_spaces_beyond_a_limit(spark, tmp_path):
+    # Made-up venues; the second name is too long only by its trailing spaces.
+    from padron.registries import REGISTRIES
+    folder = str(tmp_path)
+    for number, registry in enumerate(REGISTRIES, 1):
+        values = {c: "1" for c in registry.columns}
+        rows = [{**values, "nombre": n, "provincia": "Salta" + " " * 60} for n in ("corto  ", "n" * 199 + "   ")]
+        (spark.createDataFrame([(i, number, *r.values()) for i, r in enumerate(rows)], registry.schema)
+         .write.parquet(f"{folder}/{registry.table}.parquet"))
+    spark.sql(f"""SELECT id AS fetch_id, CASE id WHEN 1 THEN '{REGISTRIES[0].dataset}' WHEN 2 THEN
+              '{REGISTRIES[1].dataset}' ELSE '{REGISTRIES[2].dataset}' END AS dataset, 'x' AS source_url,
+              TIMESTAMP_NTZ '2024-06-01 08:00:00' AS fetched_at, 200 AS http_status,
+              TIMESTAMP_NTZ '2024-06-01 08:00:00' AS landed_at FROM range(1, 4)""").write.parquet(
+                  f"{folder}/feed_fetches.parquet")
+    db = _db(spark)
+    assert all(r.loaded for r in pb.full_refresh(spark, folder, db, str(tmp_path / "root")).collect())
+    names = {r[0] for r in spark.table(f"{db}.centros_cultura").select("nombre").collect()}
+    assert names == {"corto  ", "n" * 199 + " "}
+    assert {len(r[0]) for r in spark.table(f"{db}.info_cines_provincia").select("provincia").collect()} == {64}
+    other = _db(spark)
+    built = {r.nombre for r in pb.venue_directory(spark, folder, other).collect()}
+    assert built == {"corto  ", "n" * 199 + "   "}  # as built; the table has the cut text
+    assert {r[0] for r in spark.table(f"{other}.centros_cultura").select("nombre").collect()} == names
+
+
+def test_plain_table_keeps_its_rows_when_a_load_fails(spark):
+    from padron.sources.tables import replace_plain_table
+    db = _db(spark)
+    replace_plain_table(spark, db, "raw", spark.range(3))
+    with pytest.raises(Exception):
+        replace_plain_table(spark, db, "raw", spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id")))
+    assert spark.table(f"{db}.raw").count() == 3
+    assert replace_plain_table(spark, db, "raw", spark.range(4)).count() == 4
