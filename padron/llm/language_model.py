@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.words import mix, text_slices, words
-from padron.session import run_folder, written
+from padron.session import drop_written, free_shuffles, run_folder, written
 
 END = np.uint64(0x5DEECE66D)
 COMMON_SHARE = 0.001
@@ -417,6 +417,7 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
                      f"{root}/opened")
     if opened.isEmpty():
         return None
+    free_shuffles(docs.sparkSession)
     pairs, asks, mail = (opened.where(F.col("kind") == k) for k in ("seated", "asks", "tables"))
     home = written(add_up_contexts(asks), f"{root}/contexts")
     seated, parent_tables, (at_parent, alone, customers) = _add_up(opened, 3, size)
@@ -434,6 +435,9 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
         before, totals = totals, replace(totals, seated=seated, tables=alone + tables, parent_tables=parent_tables + common.sum(),
                                          common=at_parent - totals.discount * common)
         last[turn] = totals, found
+        if turn > samples:
+            drop_written(docs.sparkSession, f"{root}/sweep-{turn - samples}")
+        free_shuffles(docs.sparkSession)
         if settled is None and all(abs(a - b) <= max(SETTLED * b, 2 * b ** 0.5) for a, b in (
                 (totals.seated, before.seated), (totals.parent_tables, before.parent_tables))):
             settled = turn
@@ -448,6 +452,10 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
                                totals.parent(totals.common, 0)[:, None]) / len(last)
     sweeps = reduce(DataFrame.unionByName, (found for _, found in last.values()))
     mail = sweeps.where("kind = 'state'").unionByName(answer(home, sweeps.where("kind = 'tables'"), asks, list(last)))
+    mail = written(mail, f"{root}/mail")
+    for name in ("opened", "contexts", *(f"sweep-{t}" for t in last)):
+        drop_written(docs.sparkSession, f"{root}/{name}")
+    free_shuffles(docs.sparkSession)
     return Model({k: t for k, (t, _) in last.items()}, count, chance, mail, shards)
 
 
