@@ -42,6 +42,8 @@ HOME_WORDS = 250_000
 SETTLED = 0.005
 _LOW = 0xFFFFFFFF
 _PARTS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+#: Tokens on their way to be scored take twice the room of their texts, so they are sent in this many portions.
+SCORE_PORTIONS = 2
 #: Packed arrays on their way to a shard, a home or a group of documents.
 _MAIL = "place long, kind string, turn long, sender long, data array<binary>"
 _MAIL_ARROW = pa.schema([("place", pa.int64()), ("kind", pa.string()), ("turn", pa.int64()), ("sender", pa.int64()),
@@ -187,10 +189,15 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _map(docs, "word long, n long", work).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _dealt(kind: str, word: np.ndarray, context: np.ndarray, frequent: np.ndarray, shards: int, more) -> pa.Table:
-    """Mail to the shards of (word, context); ``more`` gives further arrays for the entries of a shard."""
+def _dealt(kind: str, word: np.ndarray, context: np.ndarray, frequent: np.ndarray, shards: int, more,
+           portion: int = 0, portions: int = 1) -> pa.Table:
+    """Mail to the shards of (word, context); ``more`` gives further arrays for the entries of a shard.
+
+    Of ``portions``, each has every so-manieth shard.
+    """
     shard = _place(np.where(_number(word, frequent) < len(frequent), context, word), shards)
-    order = np.lexsort((word, shard))
+    order = np.flatnonzero(shard % portions == portion)
+    order = order[np.lexsort((word[order], shard[order]))]
     cuts = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(order))
     rows = []
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -212,8 +219,8 @@ def pack_pairs(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
     return _map(docs, _MAIL, work)
 
 
-def pack_tokens(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
-    """All tokens by shard, with their documents, but for common words after common words."""
+def pack_tokens(docs: DataFrame, frequent: np.ndarray, shards: int, portion: int) -> DataFrame:
+    """A portion's tokens by shard, with their documents, but for common words after common words."""
     def work(part):
         row, word = _tokens(part.column("text"))
         own, context = _number(word, frequent), np.roll(word, 1)
@@ -223,7 +230,8 @@ def pack_tokens(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame
         def more(at):
             here, doc = np.unique(row[at], return_inverse=True)
             return doc_id[here], held[here], doc.astype(np.int32)
-        yield from _dealt("tokens", word[sent], context[sent], frequent, shards, more).to_batches()
+        yield from _dealt("tokens", word[sent], context[sent], frequent, shards, more, portion,
+                          SCORE_PORTIONS).to_batches()
     return _map(docs, _MAIL, work)
 
 
@@ -465,15 +473,20 @@ def score_texts(docs: DataFrame, held_out: Column, samples: int = 3, seed: int =
     The model learns from the texts for which ``held_out`` is false and scores all.
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    model = train(docs, run_folder(docs.sparkSession, "language-model"), samples, seed)
+    root = run_folder(docs.sparkSession, "language-model")
+    model = train(docs, root, samples, seed)
     if model is None:
         parts, n_tokens = docs.sparkSession.createDataFrame([], _PARTS), 0
     else:
         totals = next(iter(model.seatings.values()))
         n_tokens = totals.n_tokens
-        mail = pack_tokens(docs, totals.frequent, model.shards).unionByName(model.mail)
-        parts = score_frequent(docs, totals, model.count, model.chance).unionByName(
-            score_shards(mail, model.seatings, model.shards // 8 + 1))
+        parts = score_frequent(docs, totals, model.count, model.chance)
+        for portion in range(SCORE_PORTIONS):
+            state = model.mail.where(F.col("place") % SCORE_PORTIONS == portion)
+            mail = pack_tokens(docs, totals.frequent, model.shards, portion).unionByName(state)
+            parts = parts.unionByName(written(score_shards(mail, model.seatings, model.shards // 8 + 1),
+                                              f"{root}/scores-{portion}"))
+            free_shuffles(docs.sparkSession)
     return (parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score"))
