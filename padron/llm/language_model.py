@@ -193,7 +193,7 @@ def _dealt(kind: str, word: np.ndarray, context: np.ndarray, frequent: np.ndarra
            portion: int = 0, portions: int = 1) -> pa.Table:
     """Mail to the shards of (word, context); ``more`` gives further arrays for the entries of a shard.
 
-    Of ``portions``, each has every so-manieth shard.
+    With several ``portions``, each takes the shards whose number leaves it as remainder.
     """
     shard = _place(np.where(_number(word, frequent) < len(frequent), context, word), shards)
     order = np.flatnonzero(shard % portions == portion)
