@@ -75,8 +75,12 @@ def page_blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    last = html.rfind(">")  # after it there are no tags, however many seem to begin
     while at < len(html):
-        token = _TOKEN.search(html, at)
+        if at > last:
+            comment = html.find("<!--", at)
+            html = html if comment < 0 else html[:comment]
+        token = _TOKEN.search(html, at) if at <= last else None
         end = token.start() if token else len(html)
         if end > at:
             parts.append(html[at:end])

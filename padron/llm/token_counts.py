@@ -1,7 +1,7 @@
 """Token counts that survive edits without encoding a text anew.
 
-A text is cut into leaves of a few hundred characters.  Cuts lie only before a space that follows a character
-other than white space: the tokenizer's split pattern always ends a piece there, so the leaves' counts add up
+A text is cut into leaves of a few hundred characters.  Cuts lie only where white space follows anything else, or
+punctuation a letter or digit: the tokenizer's split pattern always ends a piece there, so the leaves' counts add up
 to the count of the whole text.  A tree of sums stands over the leaves.  An edit touches the leaves it lies in
 and those that hold the characters beside it; only these are encoded again, and only the sums above them
 change.
@@ -25,7 +25,10 @@ from padron.llm.words import text_slices
 #: The split pattern of the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 512
-_CUT = re.compile(r"(?<=\S)(?= )")
+_CUT = re.compile(r"(?<=\S)(?=[ \t-\r])|(?<=[^\W_])(?=[!-/:-@\[-^`{-~、。〈-】！-／：-＠])")
+#: White space too long for the split pattern, which tries every end of it.  But for its last character, if anything
+#: follows, it is one piece.
+_LONG_SPACE = re.compile(r"(?<!\s)[ \t-\r]{4096,}(?!\s)")
 
 Counter = Callable[[Sequence[str]], list[int]]
 
@@ -40,7 +43,16 @@ def token_counter(ranks: dict[bytes, int]) -> Counter:
     """Counts the tokens of each of several texts."""
     import tiktoken
     encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: [len(encoding.encode_ordinary(t)) for t in texts]
+
+    def count(text: str) -> int:
+        total = at = 0
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            total += len(encoding.encode_ordinary(text[at:space.start()]))
+            total += len(encoding._encode_single_piece(text[space.start():end]))
+            at = end
+        return total + len(encoding.encode_ordinary(text[at:]))
+    return lambda texts: [count(t) for t in texts]
 
 
 def leaves(text: str, size: int = LEAF_CHARS) -> list[str]:

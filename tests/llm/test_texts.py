@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -41,6 +42,35 @@ def test_token_counts_after_edits_equal_a_full_count(ranks):
         assert tree.total == count([changed])[0]
 
 
+def test_long_white_space_and_texts_without_spaces(ranks):
+    count = tc.token_counter(ranks)
+    for tail in ("", "x", "\n"):  # around the length from which white space is counted by itself
+        for n in (4095, 4096, 5000):
+            text = "a b" + " " * n + tail + " c"
+            tokens = sum(len(p) for p in pieces(ranks, text))
+            assert count([text])[0] == tokens
+    spaces = tc.CountTree(tc.leaves(" " * 2_000_000), count)
+    assert spaces.total == 2000 * count([" " * 1000])[0]
+    chinese = "今天天气很好，我们去公园。" * 1000
+    tree = tc.CountTree(tc.leaves(chinese), count)
+    assert tree.total == count([chinese])[0]
+    assert tree.edit([(7000, 1, "雨")]) < 2000
+    assert tree.total == count([chinese[:7000] + "雨" + chinese[7001:]])[0]
+
+
+def pieces(ranks, text):
+    import tiktoken
+    encoding = tiktoken.Encoding("plain", pat_str=tc.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return [encoding.encode_ordinary(text)]
+
+
+def test_page_of_tags_that_never_end():
+    start = time.monotonic()
+    assert mt.page_blocks("<i>a</i> b " + "<p " * 100_000)[0].text.startswith("a b <p <p")
+    assert [b.text for b in mt.page_blocks("<b>a</b> c <!-- <p " + "<p " * 1000)] == ["a c"]
+    assert time.monotonic() - start < 5
+
+
 def test_edited_rows(spark, ranks):
     docs = spark.createDataFrame([(1, None, None), (2, "", [(0, 0, "a b")]), (3, "w " * 50_000, [(10, 1, "x"), None])],
                                  "doc_id long, text string, edits array<struct<start:int,removed:int,inserted:string>>")
