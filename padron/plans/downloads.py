@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.naming import dataset_slug, snapshot_label
 from padron.registries import REGISTRIES
-from padron.sources.lines import labelled, read_fetches, read_raw_lines, union_all
+from padron.sources.lines import labelled, read_fetches, read_raw_lines, table_path, union_all
 
 
 def dataset_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +103,44 @@ RELANDED_LINES_SQL = " UNION ALL ".join(
     f"AS extra_rows FROM (SELECT fetch_id, line_id, count(*) AS n FROM {reg.table} GROUP BY fetch_id, line_id "
     f"HAVING count(*) > 1) GROUP BY fetch_id" for reg in REGISTRIES)
 
+
+def incomplete_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every good download with what is missing from it, and for a cut-off one the last complete download before it.
+
+    Lines are compared with the number that the registry announced, bytes with the size that the server announced.
+    Without either figure nothing can be said (NULL).
+    """
+    files = spark.read.parquet(table_path(tables_dir, "feed_files")).groupBy("fetch_id").agg(
+        F.when(F.count("announced_rows") == F.count("*"), F.sum("announced_rows")).alias("announced_rows"),
+        F.sum(F.greatest(F.col("announced_bytes") - F.col("received_bytes"), F.when(
+            F.col("announced_bytes").isNotNull(), 0))).alias("missing_bytes"))
+    lines = union_all([spark.read.parquet(table_path(tables_dir, r.table)).select("fetch_id", "line_id").distinct()
+                       .groupBy("fetch_id").agg(F.count("*").alias("n")) for r in REGISTRIES])
+    stored = lines.groupBy("fetch_id").agg(F.sum("n").alias("stored_lines"))
+    missing = F.greatest("missing_lines", "missing_bytes")  # leaves out NULLs
+    before = Window.partitionBy("dataset").orderBy("fetched_at", "fetch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (read_fetches(spark, tables_dir).where("http_status = 200").join(files, "fetch_id", "left")
+            .join(stored, "fetch_id", "left").fillna(0, ["stored_lines"])
+            .withColumn("missing_lines", F.col("announced_rows") - F.col("stored_lines"))
+            .withColumn("complete", missing <= 0)
+            .withColumn("earlier", F.last(F.when(F.col("complete"), F.col("fetch_id")), ignorenulls=True).over(before))
+            .select("fetch_id", "dataset", "stored_lines", "announced_rows", "missing_lines", "missing_bytes", "complete",
+                    F.when(~F.col("complete"), F.col("earlier")).alias("stand_in_fetch_id")))
+
+
+_STORED = " UNION ALL ".join(f"SELECT fetch_id, count(DISTINCT line_id) AS n FROM {r.table} GROUP BY 1" for r in REGISTRIES)
+INCOMPLETE_DOWNLOADS_SQL = f"""
+WITH f AS (SELECT fetch_id, CASE WHEN bool_and(announced_rows IS NOT NULL) THEN sum(announced_rows) END AS announced_rows,
+                  sum(CASE WHEN announced_bytes > received_bytes THEN announced_bytes - received_bytes
+                           WHEN announced_bytes IS NOT NULL THEN 0 END) AS missing_bytes FROM feed_files GROUP BY 1),
+     s AS (SELECT fetch_id, sum(n) AS n FROM ({_STORED}) GROUP BY 1),
+     d AS (SELECT l.fetch_id, dataset, fetched_at, coalesce(n, 0) AS stored_lines, announced_rows,
+                  announced_rows - coalesce(n, 0) AS missing_lines, missing_bytes
+           FROM feed_fetches l LEFT JOIN f ON l.fetch_id = f.fetch_id LEFT JOIN s ON l.fetch_id = s.fetch_id
+           WHERE http_status = 200),
+     c AS (SELECT *, CASE WHEN missing_lines > 0 OR missing_bytes > 0 THEN false
+                          WHEN missing_lines IS NULL AND missing_bytes IS NULL THEN NULL ELSE true END AS complete FROM d)
+SELECT fetch_id, dataset, stored_lines::BIGINT, announced_rows::BIGINT, missing_lines::BIGINT, missing_bytes::BIGINT, complete,
+       CASE WHEN NOT complete THEN (SELECT arg_max(e.fetch_id, (e.fetched_at, e.fetch_id)) FROM c e WHERE e.complete
+            AND e.dataset = c.dataset AND (e.fetched_at, e.fetch_id) < (c.fetched_at, c.fetch_id)) END
+FROM c"""

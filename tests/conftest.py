@@ -11,7 +11,7 @@ import pytest
 
 from padron.session import local_session
 
-TABLES = ("feed_fetches", "museum_lines", "cinema_lines", "library_lines")
+TABLES = ("feed_fetches", "feed_files", "museum_lines", "cinema_lines", "library_lines")
 
 
 def data_root() -> str:
