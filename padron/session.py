@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(cores: int = 8, app: str = "padron", shuffle_partitions: int | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
@@ -95,3 +97,14 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """``df`` stored once as Parquet and read back, so that later steps neither recompute nor lose it."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_lean(df: DataFrame, path: str) -> DataFrame:
+    """As ``written``, with the shuffle files behind ``df`` deleted as soon as it is stored."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return written(df, path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
