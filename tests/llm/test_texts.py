@@ -7,6 +7,7 @@ import time
 import numpy as np
 import pytest
 
+from padron.llm import families
 from padron.llm import line_duplicates as ld
 from padron.llm import main_text as mt
 from padron.llm import token_counts as tc
@@ -142,7 +143,9 @@ def test_toxicity_without_labels(spark):
         assert [r.score for r in tx.score_documents(docs, tx.fit_toxicity(docs, rows)).collect()] == [0, 0]
 
 
-def test_similar_lines_match_brute_force(spark):
+@pytest.mark.parametrize("block", [256, 8])
+def test_similar_lines_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(families, "BLOCK", block)
     # Made-up lines: edited copies of a few, and lines of one pattern that agree in part only.
     rng = random.Random(5)
     letters = "abcdefghijklmnopqrstuvwxyz "
