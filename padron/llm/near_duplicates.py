@@ -36,7 +36,6 @@ _SLAB = 4096
 
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-Grouping = Callable[[DataFrame], DataFrame]
 
 
 def band_families(node_keys: DataFrame) -> DataFrame:
@@ -44,19 +43,6 @@ def band_families(node_keys: DataFrame) -> DataFrame:
     return connected_components(node_keys, node_keys.select("node"))
 
 
-def single_bands(node_keys: DataFrame) -> DataFrame:
-    """(node, label) of texts that share one band; bands shared by the same texts count once.
-
-    For short texts, many of which agree in some band by chance and would chain up to one huge family.
-    """
-    node = F.xxhash64("node")
-    bands = (node_keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(node).alias("a"),
-                                          F.bit_xor(F.xxhash64(node)).alias("b"))
-             .groupBy("n", "a", "b").agg(F.min("key").alias("key")))
-    return written(node_keys.join(bands, "key").select("node", F.col("key").alias("label")),
-                   f"{run_folder(node_keys.sparkSession, 'bands')}/members")
-
-
 def five_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(row, shingle) of five consecutive words."""
     return word_shingles(*words(texts), SHINGLE_WORDS)
@@ -128,23 +114,21 @@ def compare_families(members: DataFrame, percent: int, shingler: Shingler = five
     return members.groupBy("task", "first_block", "second_block").applyInArrow(compare, "doc_id long, other long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, shingler: Shingler = five_words,
-                    n_bands: int = BANDS, grouping: Grouping = band_families) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Two documents are linked when their common shingles are at least ``percent`` % of all their shingles.
-    ``grouping`` says which texts with common bands are compared with each other.
     """
     spark = docs.sparkSession
     root = run_folder(spark, "near-duplicates")
-    sets = written(sketch_documents(docs, shingler, n_bands), f"{root}/sets")
+    sets = written(sketch_documents(docs), f"{root}/sets")
     some = sets.where("n_shingles > 0")
     first = written(some.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"),
                                                               F.first("bands").alias("bands")), f"{root}/first")
     bands = first.select(F.col("first_id").alias("node"), F.explode("bands").alias("key"))
     shared = bands.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
     node_keys = written(bands.join(shared.select("key"), "key"), f"{root}/shared-bands")
-    families = grouping(node_keys)
+    families = band_families(node_keys)
 
     sizes = families.groupBy("label").agg(F.count("*").alias("members"))
     tasks = max(1, families.count() // BLOCK)
@@ -160,7 +144,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingler: Shingler = fiv
                       F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("block", "against"))
                       .alias("second_block")))
     texts = docs.select("doc_id", "text").hint("merge")  # how many rows ``placed`` has is not known beforehand
-    links = written(compare_families(placed.join(texts, "doc_id"), percent, shingler), f"{root}/links")
+    links = written(compare_families(placed.join(texts, "doc_id"), percent), f"{root}/links")
     edges = links.select(F.col("doc_id").alias("node"), F.col("other").alias("key")).unionByName(
         links.select(F.col("other").alias("node"), F.col("other").alias("key")))
     components = connected_components(edges, edges.select("node"))
