@@ -2,12 +2,11 @@
 
 1.  Every text becomes its set of word shingles and a similarity sketch of that set (see ``sketches``).
     Texts with the same set are one representative from here on.
-2.  The sketch is cut into bands.  Representatives that share a band, directly or through others, form a
-    family; all links lie inside families.  With 30 bands of 5 coordinates, two sets as similar as the
-    threshold are in one family with a probability above 0.99999.
-3.  Inside each family all full sets are compared.  Small families are packed together; large ones are
-    cut into blocks, and every two blocks are compared in a task of their own, so no task holds a whole
-    large family.  A comparison returns which documents hang together, never all pairs.
+2.  The sketch is cut into bands.  Representatives that share a band form a family with the smallest of
+    them.  With 30 bands of 5 coordinates, two sets as similar as the threshold share a band with a
+    probability above 0.99999.
+3.  Inside each family the full sets are compared (see ``families``).  The texts sent for a large family
+    grow with its size, not its square, as long as most of it hangs together.
 4.  Documents that hang together over any number of links are one component, named by its smallest
     doc_id.
 
@@ -18,29 +17,19 @@ result.  Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from padron.llm.families import Shingler, led_texts, linked_components
 from padron.llm.sketches import band_keys, set_keys, similarity_sketches, word_shingles
 from padron.llm.words import text_slices, words
-from padron.operators.components import connected_components
 from padron.session import run_folder, written
 
 SHINGLE_WORDS, BANDS, BAND_SIZE = 5, 30, 5
-BLOCK = 256
-_SLAB = 4096
-
-
-Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
-
-def band_families(node_keys: DataFrame) -> DataFrame:
-    """(node, label) of texts that share bands, directly or through others: each text is in one family."""
-    return connected_components(node_keys, node_keys.select("node"))
 
 
 def five_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,56 +53,6 @@ def sketch_documents(docs: DataFrame, shingler: Shingler = five_words, n_bands:
         sketch, "doc_id long, n_shingles long, set_key long, bands array<long>")
 
 
-def linked_sets(row: np.ndarray, element: np.ndarray, rows: int, percent: int) -> np.ndarray:
-    """The smallest row that each row hangs together with, over pairs with ``percent`` % of their union in common."""
-    value, column, count = np.unique(element, return_inverse=True, return_counts=True)
-    sizes = np.bincount(row, minlength=rows)
-    shared = count > 1
-    number = np.cumsum(shared) - 1
-    use = shared[column]
-    row, column = row[use], number[column[use]]
-    common = np.zeros((rows, rows), np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for start in range(0, int(shared.sum()), _SLAB):
-        at = slice(*np.searchsorted(column, (start, start + _SLAB)))
-        has = np.zeros((rows, _SLAB), np.float32)
-        has[row[at], column[at] - start] = 1
-        common += has @ has.T
-    union = sizes[:, None] + sizes[None, :] - common
-    linked = (100 * common >= percent * union) & (common > 0)
-    np.fill_diagonal(linked, True)
-    label = np.arange(rows)
-    while True:
-        lowest = np.where(linked, label[None, :], rows).min(axis=1)
-        lowest = np.minimum(lowest, lowest[lowest])
-        if (lowest == label).all():
-            return label
-        label = lowest
-
-
-def compare_families(members: DataFrame, percent: int, shingler: Shingler = five_words) -> DataFrame:
-    """(doc_id, other) links from rows with doc_id, text, family and the task they are compared in."""
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("family", "ascending"), ("doc_id", "ascending")])
-        family, doc = (group.column(c).to_numpy() for c in ("family", "doc_id"))
-        rows, shingles, before = [], [], 0
-        for batch in group.select(["text"]).combine_chunks().to_batches():
-            for part in text_slices(batch):
-                row, shingle = shingler(part.column("text"))
-                rows.append(row + before)
-                shingles.append(shingle)
-                before += part.num_rows
-        row, shingle = np.concatenate(rows), np.concatenate(shingles)
-        bounds = np.append(np.flatnonzero(np.diff(family, prepend=family[0] - 1)), len(family))
-        cuts = np.searchsorted(row, bounds)
-        found = [doc[a + linked_sets(row[i:j] - a, shingle[i:j], b - a, percent)]
-                 for a, b, i, j in zip(bounds[:-1], bounds[1:], cuts[:-1], cuts[1:])]
-        other = np.concatenate(found)
-        return pa.table({"doc_id": doc[other != doc], "other": other[other != doc]})
-    return members.groupBy("task", "first_block", "second_block").applyInArrow(compare, "doc_id long, other long")
-
-
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -126,28 +65,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     first = written(some.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"),
                                                               F.first("bands").alias("bands")), f"{root}/first")
     bands = first.select(F.col("first_id").alias("node"), F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
-    node_keys = written(bands.join(shared.select("key"), "key"), f"{root}/shared-bands")
-    families = band_families(node_keys)
-
-    sizes = families.groupBy("label").agg(F.count("*").alias("members"))
-    tasks = max(1, families.count() // BLOCK)
-    blocks = F.ceil(F.col("members") / BLOCK)
-    placed = (families.join(sizes, "label").withColumn("blocks", blocks)
-              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-              .withColumn("against", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .where("blocks = 1 or against != block")
-              .select(F.col("node").alias("doc_id"), F.col("label").alias("family"),
-                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("label"), F.lit(tasks)))
-                      .otherwise(F.col("label")).alias("task"),
-                      F.when(F.col("blocks") == 1, -1).otherwise(F.least("block", "against")).alias("first_block"),
-                      F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("block", "against"))
-                      .alias("second_block")))
-    texts = docs.select("doc_id", "text").hint("merge")  # how many rows ``placed`` has is not known beforehand
-    links = written(compare_families(placed.join(texts, "doc_id"), percent), f"{root}/links")
-    edges = links.select(F.col("doc_id").alias("node"), F.col("other").alias("key")).unionByName(
-        links.select(F.col("other").alias("node"), F.col("other").alias("key")))
-    components = connected_components(edges, edges.select("node"))
+    components = linked_components(led_texts(bands, root), docs, percent, five_words)
     component = (first.join(components, F.col("first_id") == F.col("node"), "left")
                  .select("n_shingles", "set_key", F.coalesce("label", "first_id").alias("component_id")))
     return (sets.join(component, ["n_shingles", "set_key"], "left")
