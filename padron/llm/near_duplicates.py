@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from padron.llm.families import Shingler, led_texts, linked_components
 from padron.llm.sketches import band_keys, set_keys, similarity_sketches, word_shingles
 from padron.llm.words import text_slices, words
-from padron.session import run_folder, written
+from padron.session import run_folder, written, written_lean
 
 SHINGLE_WORDS, BANDS, BAND_SIZE = 5, 30, 5
 
@@ -65,7 +65,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     first = written(some.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"),
                                                               F.first("bands").alias("bands")), f"{root}/first")
     bands = first.select(F.col("first_id").alias("node"), F.explode("bands").alias("key"))
-    components = linked_components(led_texts(bands, root), docs, percent, five_words)
+    led = led_texts(bands, root)
+    compared = led.select(F.col("node").alias("doc_id")).distinct()
+    texts = written_lean(docs.select("doc_id", "text").hint("merge").join(compared, "doc_id", "left_semi"), f"{root}/texts")
+    components = linked_components(led, texts, percent, five_words)
     component = (first.join(components, F.col("first_id") == F.col("node"), "left")
                  .select("n_shingles", "set_key", F.coalesce("label", "first_id").alias("component_id")))
     return (sets.join(component, ["n_shingles", "set_key"], "left")
