@@ -4,8 +4,7 @@
 2.  The mix is ``share`` times as many words as there are.  Sources get them by weight, but none more
     than ``max_repeats`` times its own words; what is above that is dealt to the others by weight.
 3.  The mix is dealt out in output shards.  Each shard's block counts by source are a multinomial
-    draw: the whole part of each expectation is certain, only the rest is drawn.  What a source has then
-    got too much or too little over all shards is taken from or added to its shards in proportion, so its
+    draw: every block draws its source by the sources' shares.  What a source has then got too much or too little over all shards is taken from or added to its shards in proportion, so its
     total is its target, rounded to a block.
 4.  A source's slots are numbered over all shards and mapped to its blocks by a pseudorandom
     permutation of the block numbers; each pass over the source uses every block once.
@@ -88,14 +87,13 @@ def draw_blocks(targets: DataFrame, block_words: int, shard_blocks: int, seed: i
     start = F.floor(F.col("all_slots") * F.col("shard") / F.col("shards") + 0.5)
     shares = (plan.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
               .withColumn("expected", (until - start) * F.col("slots") / F.col("all_slots"))
-              .withColumn("certain", F.floor("expected")).withColumn("part", F.col("expected") - F.col("certain"))
-              .withColumn("open", (until - start) - F.sum("certain").over(in_shard))
-              .withColumn("parts", F.sum("part").over(in_shard)).withColumn("high", F.sum("part").over(one_shard)))
+              .withColumn("draws", until - start)
+              .withColumn("all", F.sum("expected").over(in_shard)).withColumn("high", F.sum("expected").over(one_shard)))
     def drawn(turn: Column) -> Column:
-        at = _uniform(F.lit(seed), F.col("shard"), turn) * F.col("parts")
-        return (at >= F.col("high") - F.col("part")) & (at < F.col("high"))
-    turns = F.when(F.col("open") > 0, F.sequence(F.lit(1).cast("long"), F.col("open")))
-    counts = shares.withColumn("count", F.col("certain") + F.coalesce(F.size(F.filter(turns, drawn)), F.lit(0)))
+        at = _uniform(F.lit(seed), F.col("shard"), turn) * F.col("all")
+        return (at >= F.col("high") - F.col("expected")) & (at < F.col("high"))
+    turns = F.when(F.col("draws") > 0, F.sequence(F.lit(1).cast("long"), F.col("draws")))
+    counts = shares.withColumn("count", F.coalesce(F.size(F.filter(turns, drawn)), F.lit(0)))
     source = Window.partitionBy("source_no")
     by_shard = source.orderBy("shard")
     until_here = by_shard.rowsBetween(Window.unboundedPreceding, 0)
