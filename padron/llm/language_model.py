@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.words import mix, text_slices, words
-from padron.session import drop_written, free_shuffles, run_folder, written
+from padron.session import drop_written, run_folder, written_lean
 
 END = np.uint64(0x5DEECE66D)
 COMMON_SHARE = 0.001
@@ -413,7 +413,7 @@ class Model:
 
 def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
     """Seats the training texts' words until the number of tables settles; None if there are no texts."""
-    counts = written(count_words(docs), f"{root}/words")
+    counts = written_lean(count_words(docs), f"{root}/words")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = counts.where(F.col("n") >= max(1, COMMON_SHARE * n_tokens)).collect()  # at most 1 / COMMON_SHARE rows
     often = sorted((r.word & 0xFFFFFFFFFFFFFFFF, r.n) for r in often)
@@ -421,13 +421,12 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
     size, shards, homes = len(frequent), n_tokens // SHARD_TOKENS + 1, n_words // HOME_WORDS + 1
 
     totals = Restaurants(frequent, n_tokens, n_words, np.empty(0), np.empty(0), 0)
-    opened = written(open_restaurants(pack_pairs(docs, frequent, shards), frequent, homes),
-                     f"{root}/opened")
+    opened = written_lean(open_restaurants(pack_pairs(docs, frequent, shards), frequent, homes),
+                          f"{root}/opened")
     if opened.isEmpty():
         return None
-    free_shuffles(docs.sparkSession)
     pairs, asks, mail = (opened.where(F.col("kind") == k) for k in ("seated", "asks", "tables"))
-    home = written(add_up_contexts(asks), f"{root}/contexts")
+    home = written_lean(add_up_contexts(asks), f"{root}/contexts")
     seated, parent_tables, (at_parent, alone, customers) = _add_up(opened, 3, size)
     totals = replace(totals, seated=seated, customers=customers, parent_tables=parent_tables + size,
                      common=at_parent - totals.discount * np.minimum(at_parent, 1))
@@ -435,8 +434,8 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
     while settled is None or turn < settled + samples - 1:
         turn += 1
         shard_mail = pairs.unionByName(answer(home, mail))
-        found = written(sweep(shard_mail if state is None else shard_mail.unionByName(state), totals, homes, turn, seed),
-                        f"{root}/sweep-{turn}")
+        shard_mail = shard_mail if state is None else shard_mail.unionByName(state)
+        found = written_lean(sweep(shard_mail, totals, homes, turn, seed), f"{root}/sweep-{turn}")
         state, mail = (found.where(F.col("kind") == k) for k in ("state", "tables"))
         seated, parent_tables, (at_parent, tables) = _add_up(found, 2, size)
         common = seat(at_parent.astype(np.int64), np.full(size, totals.new_parent_table()), totals.discount, rng)
@@ -445,7 +444,6 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
         last[turn] = totals, found
         if turn > samples:
             drop_written(docs.sparkSession, f"{root}/sweep-{turn - samples}")
-        free_shuffles(docs.sparkSession)
         if settled is None and all(abs(a - b) <= max(SETTLED * b, 2 * b ** 0.5) for a, b in (
                 (totals.seated, before.seated), (totals.parent_tables, before.parent_tables))):
             settled = turn
@@ -460,10 +458,9 @@ def train(docs: DataFrame, root: str, samples: int, seed: int) -> Model | None:
                                totals.parent(totals.common, 0)[:, None]) / len(last)
     sweeps = reduce(DataFrame.unionByName, (found for _, found in last.values()))
     mail = sweeps.where("kind = 'state'").unionByName(answer(home, sweeps.where("kind = 'tables'"), asks, list(last)))
-    mail = written(mail, f"{root}/mail")
+    mail = written_lean(mail, f"{root}/mail")
     for name in ("opened", "contexts", *(f"sweep-{t}" for t in last)):
         drop_written(docs.sparkSession, f"{root}/{name}")
-    free_shuffles(docs.sparkSession)
     return Model({k: t for k, (t, _) in last.items()}, count, chance, mail, shards)
 
 
@@ -484,9 +481,8 @@ def score_texts(docs: DataFrame, held_out: Column, samples: int = 3, seed: int =
         for portion in range(SCORE_PORTIONS):
             state = model.mail.where(F.col("place") % SCORE_PORTIONS == portion)
             mail = pack_tokens(docs, totals.frequent, model.shards, portion).unionByName(state)
-            parts = parts.unionByName(written(score_shards(mail, model.seatings, model.shards // 8 + 1),
-                                              f"{root}/scores-{portion}"))
-            free_shuffles(docs.sparkSession)
+            parts = parts.unionByName(written_lean(score_shards(mail, model.seatings, model.shards // 8 + 1),
+                                                   f"{root}/scores-{portion}"))
     return (parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -94,3 +94,18 @@ def test_rare_contexts_have_their_own_restaurant(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     row = lm.score_texts(docs, F.col("doc_id") >= 400).where("held_out").agg(F.sum("score"), F.sum("n_tokens")).first()
     assert row[0] / row[1] > -0.4
+
+
+def test_stored_steps_leave_no_shuffle_files(spark, monkeypatch):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    found, pack = [], lm.pack_tokens
+
+    def packed(*args):
+        files = disk.getAllFiles()
+        names = {files.apply(i).getName() for i in range(files.size())}
+        found.append({n for n in names if n.startswith("shuffle_") and n.endswith(".data")})
+        return pack(*args)
+    monkeypatch.setattr(lm, "pack_tokens", packed)
+    docs = spark.createDataFrame([(i, f"a{i % 7} b c") for i in range(50)], "doc_id long, text string")
+    lm.score_texts(docs, F.col("doc_id") >= 40)
+    assert len(found) == lm.SCORE_PORTIONS and not found[1] - found[0]
