@@ -143,6 +143,13 @@ def test_toxicity_without_labels(spark):
         assert [r.score for r in tx.score_documents(docs, tx.fit_toxicity(docs, rows)).collect()] == [0, 0]
 
 
+def test_only_sets_of_like_size_are_led():
+    key = np.array([7, 7, 7, 7, 8, 9, 9, 7])
+    node, size = np.array([5, 1, 4, 2, 3, 8, 6, 9]), np.array([100, 80, 63, 50, 80, 10, 50, 126])
+    led = ld.lead_runs(key, node, size, 80)
+    assert sorted(zip(*(x.tolist() for x in led))) == [(1, 1), (5, 1)]
+
+
 @pytest.mark.parametrize("block", [256, 8])
 def test_similar_lines_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(families, "BLOCK", block)
