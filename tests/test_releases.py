@@ -6,7 +6,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from padron.operators.contracts import CONTRACTS
+from padron.operators.contracts import CONTRACTS, INFO_CINES_PROVINCIA
+from padron.operators.ids import with_ids_refused_last
 from padron.session import made_here, new_folder
 from padron.sources import releases as rl
 from padron.sources.jdbc import read_jdbc, replace_together
@@ -97,3 +98,12 @@ def test_relational_tables_change_together_or_not_at_all(spark):
     assert sizes() == [3, 4]
     replace_together(spark, {"S.A": table(1), "S.B": table(2)}, url, DRIVER)
     assert sizes() == [1, 2]
+
+
+def test_refused_rows_are_numbered_after_all_others(spark):
+    """Made-up provinces, one of them too long for its table; valid rows keep their order and leave no gap."""
+    rows = spark.createDataFrame([("A" * 65,), ("Chaco",), ("Salta",), ("Jujuy" + " " * 70,)], "provincia string").selectExpr(
+        "provincia", "1L AS cantidad_de_pantallas", "2L AS cantidad_de_butacas", "0L AS cantidad_de_espacios_incaa")
+    numbered = with_ids_refused_last(rows, ["provincia"], "id_provincia", 5, INFO_CINES_PROVINCIA)
+    assert [(r.id_provincia, r.provincia.strip()[:5], r.refused) for r in numbered.orderBy("id_provincia").collect()] == [
+        (5, "Chaco", False), (6, "Jujuy", False), (7, "Salta", False), (8, "AAAAA", True)]
